@@ -13,11 +13,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # One integer after trimming blanks: optional sign, then ASCII digits.
-INTEGER_PATTERN = r"\A[ \t]*([+-]?[0-9]+)[ \t]*\z"
+INTEGER_PATTERN = r"\A[ \t]*[+-]?[0-9]+[ \t]*\z"
 # One number after trimming blanks: optional sign, digits, optional fraction, optional exponent.
-NUMBER_PATTERN = r"\A[ \t]*([+-]?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)[ \t]*\z"
+NUMBER_PATTERN = r"\A[ \t]*[+-]?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?[ \t]*\z"
 # A score: optional sign, digits, optional fraction; no exponent.
-PLAIN_NUMBER_PATTERN = r"\A[ \t]*([+-]?[0-9]+(?:\.[0-9]+)?)[ \t]*\z"
+PLAIN_NUMBER_PATTERN = r"\A[ \t]*[+-]?[0-9]+(?:\.[0-9]+)?[ \t]*\z"
+BLANKS = " \t"
 
 # Exact decimal type used for money sums: wide enough for exponent forms such as 1e3.
 EXACT_DECIMAL = "decimal(38,10)"
@@ -52,16 +53,22 @@ def field(arr: Column, i: int) -> Column:
     return F.get(arr, i)
 
 
+def trim_blanks(text: Column) -> Column:
+    """Text without leading and trailing spaces and tabs."""
+    return F.btrim(text, F.lit(BLANKS))
+
+
 def integer_text(text: Column) -> Column:
-    """BIGINT value of an integer field, or NULL when it is not one or does not fit 64 bits."""
-    digits = F.regexp_extract(text, INTEGER_PATTERN, 1)
-    return F.when(digits != "", digits.try_cast("bigint"))
+    """BIGINT value of an integer field, or NULL when it is not one or does not fit 64 bits.
+
+    The pattern only tests the field (no capture), and the cast does the parsing.
+    """
+    return F.when(text.rlike(INTEGER_PATTERN), trim_blanks(text).try_cast("bigint"))
 
 
 def number_text(text: Column, pattern: str = NUMBER_PATTERN) -> Column:
     """The trimmed text of a numeric field, or NULL when the field is not a number."""
-    digits = F.regexp_extract(text, pattern, 1)
-    return F.when(digits != "", digits)
+    return F.when(text.rlike(pattern), trim_blanks(text))
 
 
 def number_double(text: Column, pattern: str = NUMBER_PATTERN) -> Column:

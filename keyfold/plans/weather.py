@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyfold.functions.text import field, fields
+from keyfold.operators.rows import keep_rows
+from keyfold.sources.parsers import check_weather_lines
 from keyfold.sources.parsers import parse_weather_lines as _parse
 from keyfold.sources.tables import read_table
 
@@ -20,6 +22,12 @@ def parse_weather_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _parse(read_table(spark, tables_dir, "weather_lines"))
 
 
+def _readings(spark: SparkSession, tables_dir: str, condition) -> DataFrame:
+    """Counting readings that also meet ``condition``, selected in the parse's own projection."""
+    checked = check_weather_lines(read_table(spark, tables_dir, "weather_lines"))
+    return keep_rows(checked, F.col("reason").isNull() & condition)
+
+
 def _is_tmin(element):
     return element == F.lit("TMIN")
 
@@ -30,13 +38,13 @@ def _is_tmax(element):
 
 def station_min_temperature(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lowest TMIN reading per station, compared as numbers."""
-    readings = parse_weather_lines(spark, tables_dir).where(_is_tmin(F.col("element")))
+    readings = _readings(spark, tables_dir, _is_tmin(F.col("element")))
     return readings.groupBy("station").agg(F.min("value").alias("min_value"))
 
 
 def station_max_temperature(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Highest reading per station over elements containing TMAX (case-sensitive)."""
-    readings = parse_weather_lines(spark, tables_dir).where(_is_tmax(F.col("element")))
+    readings = _readings(spark, tables_dir, _is_tmax(F.col("element")))
     return readings.groupBy("station").agg(F.max("value").alias("max_value"))
 
 
@@ -50,16 +58,15 @@ def station_min_temperature_text(spark: SparkSession, tables_dir: str) -> DataFr
     raw = read_table(spark, tables_dir, "weather_lines").select(
         field(f, 0).alias("station"), field(f, 2).alias("element"), field(f, 3).alias("value"), F.size(f).alias("n")
     )
-    counted = raw.where((F.col("n") >= 4) & _is_tmin(F.col("element")))
+    counted = keep_rows(raw, (F.col("n") >= 4) & _is_tmin(F.col("element")))
     return counted.groupBy("station").agg(F.min("value").alias("min_text"))
 
 
 def station_temperature_range(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per station: lowest TMIN, highest TMAX and the spread between them, in one pass."""
-    readings = parse_weather_lines(spark, tables_dir)
     is_min, is_max = _is_tmin(F.col("element")), _is_tmax(F.col("element"))
     ranges = (
-        readings.where(is_min | is_max)
+        _readings(spark, tables_dir, is_min | is_max)
         .groupBy("station")
         .agg(
             F.min(F.when(is_min, F.col("value"))).alias("min_tmin"),
@@ -75,7 +82,7 @@ def station_element_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = read_table(spark, tables_dir, "weather_lines").select(
         field(f, 0).alias("station"), field(f, 2).alias("element"), F.size(f).alias("n_fields")
     )
-    return raw.where(F.col("n_fields") >= 3).groupBy("station", "element").agg(F.count(F.lit(1)).alias("n"))
+    return keep_rows(raw, F.col("n_fields") >= 3).groupBy("station", "element").agg(F.count(F.lit(1)).alias("n"))
 
 
 # Reference SQL (DuckDB) for the weather jobs, over the table ``weather_lines``.

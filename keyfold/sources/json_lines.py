@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from keyfold.operators.rows import keep_rows
+
 # Declared schema of a people object; every scalar is read as the text of its value.
 PEOPLE_JSON_SCHEMA = StructType(
     [
@@ -53,7 +55,7 @@ def check_people_json(raw: DataFrame, schema: StructType = PEOPLE_JSON_SCHEMA) -
 
 def read_people_json(raw: DataFrame) -> DataFrame:
     """Counting JSON lines as ``line_id, id, name, age, friends, address`` (scalars as text)."""
-    return check_people_json(raw).where(F.col("reason").isNull()).select(*PEOPLE_JSON_COLUMNS)
+    return keep_rows(check_people_json(raw), F.col("reason").isNull()).select(*PEOPLE_JSON_COLUMNS)
 
 
 def _kind(value: Column) -> Column:
@@ -78,7 +80,7 @@ def resolve_choice(raw: DataFrame, fields: tuple[str, ...] = ("age", "friends"))
     sets exactly the member of each row's own type, so a quoted number stays a string
     and ``true`` stays a boolean. JSON null or an absent key gives a NULL struct.
     """
-    counted = check_people_json(raw).where(F.col("reason").isNull())
+    counted = keep_rows(check_people_json(raw), F.col("reason").isNull())
     doc = F.try_parse_json(object_text("line"))
     with_values = counted.select(
         *PEOPLE_JSON_COLUMNS, *[F.try_variant_get(doc, f"$.{f}", "variant").alias(f"_v_{f}") for f in fields]

@@ -22,6 +22,7 @@ from keyfold.functions.text import (
     number_double,
     number_text,
 )
+from keyfold.operators.rows import keep_rows
 
 # Unix seconds that map to a timestamp between years 1 and 9999.
 _MIN_SECONDS = -62135596800
@@ -58,7 +59,7 @@ def check_order_lines(raw: DataFrame) -> DataFrame:
 
 def parse_order_lines(raw: DataFrame) -> DataFrame:
     """Typed order lines: ``line_id, customer_id, item_id, amount`` (double)."""
-    return check_order_lines(raw).where(F.col("reason").isNull()).select("line_id", "customer_id", "item_id", "amount")
+    return counted(check_order_lines(raw)).select("line_id", "customer_id", "item_id", "amount")
 
 
 def check_people_lines(raw: DataFrame) -> DataFrame:
@@ -83,7 +84,7 @@ def check_people_lines(raw: DataFrame) -> DataFrame:
 
 def parse_people_lines(raw: DataFrame) -> DataFrame:
     """Typed people: ``line_id, id, name, age, friends``; the name keeps any leading blank."""
-    return check_people_lines(raw).where(F.col("reason").isNull()).select("line_id", "id", "name", "age", "friends")
+    return counted(check_people_lines(raw)).select("line_id", "id", "name", "age", "friends")
 
 
 def check_weather_lines(raw: DataFrame) -> DataFrame:
@@ -105,7 +106,7 @@ def check_weather_lines(raw: DataFrame) -> DataFrame:
 
 def parse_weather_lines(raw: DataFrame) -> DataFrame:
     """Typed readings: ``line_id, station, element, value``; element kept exactly as written."""
-    return check_weather_lines(raw).where(F.col("reason").isNull()).select("line_id", "station", "element", "value")
+    return counted(check_weather_lines(raw)).select("line_id", "station", "element", "value")
 
 
 def check_rating_lines(raw: DataFrame) -> DataFrame:
@@ -133,11 +134,7 @@ def check_rating_lines(raw: DataFrame) -> DataFrame:
 
 def parse_rating_lines(raw: DataFrame) -> DataFrame:
     """Typed ratings: ``line_id, user_id, movie_id, score, rated_at`` (UTC instant)."""
-    return (
-        check_rating_lines(raw)
-        .where(F.col("reason").isNull())
-        .select("line_id", "user_id", "movie_id", "score", "rated_at")
-    )
+    return counted(check_rating_lines(raw)).select("line_id", "user_id", "movie_id", "score", "rated_at")
 
 
 def rated_movies(raw: DataFrame) -> DataFrame:
@@ -146,7 +143,7 @@ def rated_movies(raw: DataFrame) -> DataFrame:
     This is the looser rule of the popularity counts: no other field is examined.
     """
     movie = integer_text(field(blank_fields("line"), 1))
-    return raw.select(movie.alias("movie_id")).where(F.col("movie_id").isNotNull())
+    return keep_rows(raw.select(movie.alias("movie_id")), F.col("movie_id").isNotNull())
 
 
 def check_title_lines(raw: DataFrame) -> DataFrame:
@@ -167,11 +164,16 @@ def check_title_lines(raw: DataFrame) -> DataFrame:
 
 def parse_title_lines(raw: DataFrame) -> DataFrame:
     """Typed titles, one row per counting line: ``line_id, movie_id, title``."""
-    return check_title_lines(raw).where(F.col("reason").isNull()).select("line_id", "movie_id", "title")
+    return counted(check_title_lines(raw)).select("line_id", "movie_id", "title")
+
+
+def counted(checked: DataFrame) -> DataFrame:
+    """The lines of a checked table that count."""
+    return keep_rows(checked, F.col("reason").isNull())
 
 
 def rejects(checked: DataFrame, source_table: str) -> DataFrame:
     """Lines that do not count, as ``source_table, line_id, line, reason``."""
-    return checked.where(F.col("reason").isNotNull()).select(
+    return keep_rows(checked, F.col("reason").isNotNull()).select(
         F.lit(source_table).alias("source_table"), "line_id", "line", "reason"
     )
