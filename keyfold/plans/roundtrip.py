@@ -10,13 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from keyfold.functions.text import drop_cr
 from keyfold.session import scratch_path
-from keyfold.sinks.files import create_table_at, restore_empty_strings, write_files, write_text_lines
+from keyfold.sinks.files import create_table_at, restore_empty_strings, table_format, write_files, write_text_lines
 from keyfold.sources.catalog import create_database, quote
 from keyfold.sources.tables import read_table, read_text_lines
 
 
 def table_round_trip(spark: SparkSession, source: DataFrame, fmt: str, name: str, base: str) -> DataFrame:
     """Write ``source`` as a ``fmt`` table, register it with the source's schema, read it by name."""
+    fmt = table_format(fmt)
     database = create_database(spark, "roundtrip", f"{base}/catalog")
     path = f"{base}/{name}"
     write_files(source, path, fmt)
