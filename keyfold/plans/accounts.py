@@ -28,6 +28,17 @@ DECLARED_ACCOUNT_COLUMNS = [
 ]
 
 
+# Jobs of this module that take (spark, tables_dir).
+JOBS = [
+    "payments_latest_state",
+    "payments_by_account",
+    "account_hash_shard",
+    "account_shard_sizes",
+    "conform_to_declared_schema",
+    "drop_empty_columns",
+]
+
+
 def latest_payments(payments: DataFrame) -> DataFrame:
     """Latest row of every payment plus ``versions``, its number of distinct rows.
 

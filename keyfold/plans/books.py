@@ -15,6 +15,16 @@ from keyfold.operators.ranking import top_k
 from keyfold.sources.tables import read_table
 
 
+# Jobs of this module that take (spark, tables_dir).
+JOBS = [
+    "book_tokens",
+    "word_frequency",
+    "top_words",
+    "word_frequency_by_book",
+    "approx_distinct_words",
+]
+
+
 def book_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per word occurrence: ``line_id, position, book_id, word``."""
     lines = read_table(spark, tables_dir, "book_lines")

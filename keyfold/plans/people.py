@@ -15,6 +15,17 @@ from keyfold.sources.parsers import parse_people_lines as _parse
 from keyfold.sources.tables import read_table
 
 
+# Jobs of this module that take (spark, tables_dir).
+JOBS = [
+    "parse_people_lines",
+    "friends_by_age",
+    "exact_mean_friends_by_age",
+    "friends_stats_by_age",
+    "age_histogram",
+    "teen_people",
+]
+
+
 def parse_people_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw people lines as a named, typed table ``line_id, id, name, age, friends``."""
     return _parse(read_table(spark, tables_dir, "people_lines"))

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keyfold.operators.lookup import lookup
 from keyfold.operators.ranking import top_k
 from keyfold.sources.parsers import parse_rating_lines as _parse_ratings
 from keyfold.sources.parsers import parse_title_lines as _parse_titles
@@ -18,6 +19,23 @@ from keyfold.sources.parsers import rated_movies
 from keyfold.sources.tables import read_table
 
 
+# Jobs of this module that take (spark, tables_dir).
+JOBS = [
+    "parse_rating_lines",
+    "parse_title_lines",
+    "latest_title_per_movie",
+    "most_popular_movie",
+    "top_movies_with_titles",
+    "movie_counts_with_titles",
+    "ratings_missing_titles",
+    "movie_mean_score",
+    "movie_distinct_raters",
+    "user_rating_activity",
+    "approx_movie_distinct_raters",
+    "approx_top_movies",
+]
+
+
 def parse_rating_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw rating lines as ``line_id, user_id, movie_id, score, rated_at``."""
     return _parse_ratings(read_table(spark, tables_dir, "rating_lines"))
@@ -67,7 +85,7 @@ def top_movies_with_titles(spark: SparkSession, tables_dir: str, k: int = 10) ->
     top = top_k(movie_popularity(spark, tables_dir), k, [F.desc("n"), F.asc("movie_id")])
     wanted = F.broadcast(top.select("movie_id"))
     titles = parse_title_lines(spark, tables_dir).join(wanted, "movie_id", "left_semi")
-    named = top.join(F.broadcast(latest_titles(titles)), "movie_id", "left")
+    named = lookup(top, titles, "movie_id", ["title"], order_by="line_id", broadcast_dim=True)
     return named.select("rank", "movie_id", "title", "n").orderBy("rank")
 
 
@@ -79,9 +97,9 @@ def movie_counts_with_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
     already a single row when it reaches the join.
     """
     counts = movie_popularity(spark, tables_dir)
-    titles = latest_titles(parse_title_lines(spark, tables_dir)).select("movie_id", "title", F.lit(True).alias("_has"))
-    joined = counts.join(titles, "movie_id", "left")
-    return joined.select("movie_id", "title", F.coalesce("_has", F.lit(False)).alias("has_title"), "n")
+    titles = parse_title_lines(spark, tables_dir)
+    named = lookup(counts, titles, "movie_id", ["title"], order_by="line_id", match_col="has_title")
+    return named.select("movie_id", "title", "has_title", "n")
 
 
 def ratings_missing_titles(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -15,6 +15,14 @@ from keyfold.sources.catalog import create_database, quote
 from keyfold.sources.tables import read_table, read_text_lines
 
 
+# Jobs of this module that take (spark, tables_dir).
+JOBS = [
+    "csv_table_round_trip",
+    "json_table_round_trip",
+    "text_lines_round_trip",
+]
+
+
 def table_round_trip(spark: SparkSession, source: DataFrame, fmt: str, name: str, base: str) -> DataFrame:
     """Write ``source`` as a ``fmt`` table, register it with the source's schema, read it by name."""
     fmt = table_format(fmt)

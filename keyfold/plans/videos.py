@@ -38,6 +38,17 @@ VIDEO_EXPORT_MAPPING = [
 LATEST_ORDER = ["crawled_at", "views", "trending_date"]
 
 
+# Jobs of this module that take (spark, tables_dir).
+JOBS = [
+    "video_latest_snapshot",
+    "category_view_totals",
+    "channel_engagement",
+    "top_trending_channels",
+    "video_tag_frequency",
+    "video_clean_export",
+]
+
+
 def latest_video_rows(videos: DataFrame, values: list[str], extra_aggs=None) -> DataFrame:
     """One row per video with ``values`` from its latest row."""
     rest = [v for v in values if v not in LATEST_ORDER]

@@ -17,6 +17,17 @@ from keyfold.sources.parsers import parse_weather_lines as _parse
 from keyfold.sources.tables import read_table
 
 
+# Jobs of this module that take (spark, tables_dir).
+JOBS = [
+    "parse_weather_lines",
+    "station_min_temperature",
+    "station_max_temperature",
+    "station_min_temperature_text",
+    "station_temperature_range",
+    "station_element_counts",
+]
+
+
 def parse_weather_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw weather lines as typed readings ``line_id, station, element, value``."""
     return _parse(read_table(spark, tables_dir, "weather_lines"))

@@ -217,3 +217,15 @@ def test_people_json_schema_is_declared():
 def test_scratch_paths_are_unique(spark):
     assert scratch_path(spark, "x") != scratch_path(spark, "x")
     assert uuid.UUID(int=0)
+
+
+def test_lookup_raises_or_marks_missing_keys(spark):
+    from keyfold.operators.lookup import lookup
+
+    facts = spark.createDataFrame([(1, 5), (2, 6), (9, 7)], "id bigint, n bigint")
+    dim = spark.createDataFrame([(1, "a", 1), (1, "b", 2), (2, "c", 1)], "id bigint, name string, version bigint")
+    marked = {r.id: (r.name, r.found) for r in lookup(facts, dim, "id", ["name"], "version", match_col="found").collect()}
+    assert marked == {1: ("b", True), 2: ("c", True), 9: (None, False)}
+    with pytest.raises(Exception, match="no dimension row"):
+        lookup(facts, dim, "id", ["name"], "version", on_missing="error").collect()
+    assert lookup(facts.where("id < 3"), dim, "id", ["name"], "version", on_missing="error").count() == 2
