@@ -33,6 +33,7 @@ JOBS = [
     "user_rating_activity",
     "approx_movie_distinct_raters",
     "approx_top_movies",
+    "ratings_by_month",
 ]
 
 
@@ -162,6 +163,22 @@ def approx_top_movies(spark: SparkSession, tables_dir: str, k: int = 10) -> Data
     return top.select("movie_id", F.col("n").cast("double").alias("approx_n"))
 
 
+def ratings_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rating activity per calendar month (UTC): ratings, distinct users and movies, mean score.
+
+    Each line counts in the month of its own rating time, so lines that arrive late
+    land in the month they were made, not the month they were written down.
+    """
+    ratings = parse_rating_lines(spark, tables_dir)
+    month = F.date_format(F.to_utc_timestamp(F.col("rated_at"), F.current_timezone()), "yyyy-MM")
+    return ratings.groupBy(month.alias("month")).agg(
+        F.count(F.lit(1)).alias("ratings"),
+        F.count_distinct("user_id").alias("users"),
+        F.count_distinct("movie_id").alias("movies"),
+        F.avg("score").alias("mean_score"),
+    )
+
+
 # Reference SQL (DuckDB) for the rating jobs, over ``rating_lines`` and ``title_lines``.
 RATED_MOVIES_SQL = r"""
 SELECT CAST(f[2] AS BIGINT) AS movie_id
@@ -227,3 +244,9 @@ SELECT user_id, count(*) AS ratings, count(DISTINCT movie_id) AS movies,
        min(rated_at) AS first_rated_at, max(rated_at) AS last_rated_at
 FROM ({PARSED_RATINGS_SQL}) GROUP BY user_id
 """
+
+RATINGS_BY_MONTH_SQL = f"""
+SELECT strftime(rated_at, '%Y-%m') AS month, count(*) AS ratings, count(DISTINCT user_id) AS users,
+       count(DISTINCT movie_id) AS movies, avg(score) AS mean_score
+FROM ({PARSED_RATINGS_SQL}) GROUP BY 1
+"""

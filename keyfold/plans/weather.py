@@ -25,6 +25,7 @@ JOBS = [
     "station_min_temperature_text",
     "station_temperature_range",
     "station_element_counts",
+    "station_yearly_extremes",
 ]
 
 
@@ -96,17 +97,44 @@ def station_element_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return keep_rows(raw, F.col("n_fields") >= 3).groupBy("station", "element").agg(F.count(F.lit(1)).alias("n"))
 
 
+def station_yearly_extremes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per station and calendar year: lowest TMIN, highest TMAX and the number of such readings.
+
+    The year is the first four digits of the ``yyyymmdd`` date field; readings whose
+    date is not eight digits are left out. Late readings count in their own year.
+    """
+    is_min, is_max = _is_tmin(F.col("element")), _is_tmax(F.col("element"))
+    dated = F.col("date_text").rlike(r"\A[0-9]{8}\z")
+    readings = _readings(spark, tables_dir, (is_min | is_max) & dated)
+    return readings.groupBy("station", F.substring("date_text", 1, 4).cast("int").alias("year")).agg(
+        F.min(F.when(is_min, F.col("value"))).alias("min_tmin"),
+        F.max(F.when(is_max, F.col("value"))).alias("max_tmax"),
+        F.count(F.lit(1)).alias("readings"),
+    )
+
+
 # Reference SQL (DuckDB) for the weather jobs, over the table ``weather_lines``.
 WEATHER_FIELDS_SQL = r"""
 SELECT line_id, string_split(regexp_replace(line, '\r$', ''), ',') AS f FROM weather_lines
 """
 
 PARSED_WEATHER_SQL = rf"""
-SELECT line_id, f[1] AS station, f[3] AS element, CAST(trim(f[4], ' ' || chr(9)) AS DOUBLE) AS value
+SELECT line_id, f[1] AS station, f[3] AS element, CAST(trim(f[4], ' ' || chr(9)) AS DOUBLE) AS value, f[2] AS date_text
 FROM ({WEATHER_FIELDS_SQL})
 WHERE len(f) >= 4 AND regexp_matches(f[4], '^[ \t]*[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?[ \t]*$')
 """
 
+PARSE_WEATHER_LINES_SQL = f"SELECT line_id, station, element, value FROM ({PARSED_WEATHER_SQL})"
+
+STATION_YEARLY_EXTREMES_SQL = f"""
+SELECT station, CAST(substr(date_text, 1, 4) AS INTEGER) AS year,
+       min(CASE WHEN element = 'TMIN' THEN value END) AS min_tmin,
+       max(CASE WHEN contains(element, 'TMAX') THEN value END) AS max_tmax, count(*) AS readings
+FROM ({PARSED_WEATHER_SQL})
+WHERE (element = 'TMIN' OR contains(element, 'TMAX')) AND regexp_matches(date_text, '^[0-9]{{8}}$')
+GROUP BY 1, 2
+"""
+
 STATION_MIN_TEMPERATURE_SQL = f"""
 SELECT station, min(value) AS min_value FROM ({PARSED_WEATHER_SQL}) WHERE element = 'TMIN' GROUP BY station
 """

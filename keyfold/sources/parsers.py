@@ -95,6 +95,7 @@ def check_weather_lines(raw: DataFrame) -> DataFrame:
         "line_id",
         "line",
         field(f, 0).alias("station"),
+        field(f, 1).alias("date_text"),
         field(f, 2).alias("element"),
         value.alias("value"),
         _reasons(
