@@ -42,10 +42,13 @@ JOBS = [
 def latest_payments(payments: DataFrame) -> DataFrame:
     """Latest row of every payment plus ``versions``, its number of distinct rows.
 
-    Exact repeats are removed first; the latest row is then a ``max`` over a struct,
-    an aggregate with a partial step, so no payment's history is sorted in one task.
+    The rows are hash-partitioned once by payment id. That partitioning already
+    satisfies both the removal of exact repeats (grouped by every column, payment id
+    among them) and the per-payment aggregation, so the job needs one shuffle, not
+    two. The latest row is a ``max`` over a struct, an aggregate, never a sort of a
+    payment's history in one task.
     """
-    distinct = payments.select(*PAYMENT_COLUMNS).distinct()
+    distinct = payments.select(*PAYMENT_COLUMNS).repartition("payment_id").distinct()
     rest = [c for c in PAYMENT_COLUMNS if c not in ("payment_id", "updated_at", "status")]
     latest = latest_per_key(
         distinct,
