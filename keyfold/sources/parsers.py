@@ -16,14 +16,28 @@ from keyfold.functions.text import (
     EXACT_DECIMAL,
     PLAIN_NUMBER_PATTERN,
     blank_fields,
+    drop_cr,
     field,
     fields,
     integer_text,
     number_double,
     number_text,
+    split_literal,
 )
 from keyfold.operators.rows import keep_rows
 
+# Blank characters that separate rating fields.
+_B = r"[ \t\r]"
+# A counting rating line: user, movie (integers), score (sign, digits, optional fraction),
+# Unix seconds (integer), separated by blank runs, then optionally more fields.
+RATING_LINE = (
+    rf"\A{_B}*[+-]?[0-9]+{_B}+[+-]?[0-9]+{_B}+[+-]?[0-9]+(?:\.[0-9]+)?{_B}+[+-]?[0-9]+(?:{_B}[\s\S]*)?\z"
+)
+# A counting people line (trailing CR dropped): integer id, any name without a comma,
+# integer age and friend count, each integer with optional blanks; then optionally more fields.
+_INT = r"[ \t]*[+-]?[0-9]+[ \t]*"
+PEOPLE_LINE = rf"\A{_INT},[^,]*,{_INT},{_INT}(?:,[\s\S]*)?\z"
+
 # Unix seconds that map to a timestamp between years 1 and 9999.
 _MIN_SECONDS = -62135596800
 _MAX_SECONDS = 253402300799
@@ -63,21 +77,31 @@ def parse_order_lines(raw: DataFrame) -> DataFrame:
 
 
 def check_people_lines(raw: DataFrame) -> DataFrame:
-    """Comma-separated people: id, name, age, friends; fields 0, 2 and 3 integers."""
-    f = fields("line", ",")
-    pid, age, friends = integer_text(field(f, 0)), integer_text(field(f, 2)), integer_text(field(f, 3))
+    """Comma-separated people: id, name, age, friends; fields 0, 2 and 3 integers.
+
+    One anchored pattern validates a whole line; the casts then parse the already
+    validated fields, and the per-field reason is worked out only for rejected lines.
+    """
+    text = drop_cr("line")
+    f = split_literal(text, ",")
+    shaped = text.rlike(PEOPLE_LINE)
+    pid, age, friends = (field(f, i).try_cast("bigint") for i in (0, 2, 3))
+    ok = shaped & pid.isNotNull() & age.isNotNull() & friends.isNotNull()
     return raw.select(
         "line_id",
         "line",
-        pid.alias("id"),
-        field(f, 1).alias("name"),
-        age.alias("age"),
-        friends.alias("friends"),
-        _reasons(
-            (F.size(f) < 4, "fewer than 4 fields"),
-            (pid.isNull(), "id is not an integer"),
-            (age.isNull(), "age is not an integer"),
-            (friends.isNull(), "friends is not an integer"),
+        F.when(ok, pid).alias("id"),
+        F.when(ok, field(f, 1)).alias("name"),
+        F.when(ok, age).alias("age"),
+        F.when(ok, friends).alias("friends"),
+        F.when(
+            ~ok,
+            _reasons(
+                (F.size(f) < 4, "fewer than 4 fields"),
+                (integer_text(field(f, 0)).isNull(), "id is not an integer"),
+                (integer_text(field(f, 2)).isNull(), "age is not an integer"),
+                (integer_text(field(f, 3)).isNull(), "friends is not an integer"),
+            ),
         ).alias("reason"),
     )
 
@@ -111,24 +135,34 @@ def parse_weather_lines(raw: DataFrame) -> DataFrame:
 
 
 def check_rating_lines(raw: DataFrame) -> DataFrame:
-    """Blank-separated ratings: user, movie, score, Unix seconds."""
+    """Blank-separated ratings: user, movie, score, Unix seconds.
+
+    One anchored pattern validates a whole line; the casts then parse the already
+    validated fields, and the per-field reason is worked out only for rejected lines.
+    """
     f = blank_fields("line")
-    user, movie, secs = integer_text(field(f, 0)), integer_text(field(f, 1)), integer_text(field(f, 3))
-    score = number_double(field(f, 2), PLAIN_NUMBER_PATTERN)
+    shaped = F.col("line").rlike(RATING_LINE)
+    user, movie, secs = (field(f, i).try_cast("bigint") for i in (0, 1, 3))
+    score = field(f, 2).try_cast("double")
+    in_range = secs.between(_MIN_SECONDS, _MAX_SECONDS)
+    ok = shaped & user.isNotNull() & movie.isNotNull() & in_range
     return raw.select(
         "line_id",
         "line",
-        user.alias("user_id"),
-        movie.alias("movie_id"),
-        score.alias("score"),
-        F.when(secs.between(_MIN_SECONDS, _MAX_SECONDS), F.timestamp_seconds(secs)).alias("rated_at"),
-        _reasons(
-            (F.size(f) < 4, "fewer than 4 fields"),
-            (user.isNull(), "user id is not an integer"),
-            (movie.isNull(), "movie id is not an integer"),
-            (score.isNull(), "score is not a number"),
-            (secs.isNull(), "time is not an integer"),
-            (~secs.between(_MIN_SECONDS, _MAX_SECONDS), "time out of range"),
+        F.when(ok, user).alias("user_id"),
+        F.when(ok, movie).alias("movie_id"),
+        F.when(ok, score).alias("score"),
+        F.when(ok, F.timestamp_seconds(secs)).alias("rated_at"),
+        F.when(
+            ~ok,
+            _reasons(
+                (F.size(f) < 4, "fewer than 4 fields"),
+                (integer_text(field(f, 0)).isNull(), "user id is not an integer"),
+                (integer_text(field(f, 1)).isNull(), "movie id is not an integer"),
+                (number_double(field(f, 2), PLAIN_NUMBER_PATTERN).isNull(), "score is not a number"),
+                (integer_text(field(f, 3)).isNull(), "time is not an integer"),
+                (F.lit(True), "time out of range"),
+            ),
         ).alias("reason"),
     )
 
