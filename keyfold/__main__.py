@@ -1,7 +1,8 @@
 """Run one batch job over a folder of tables: ``python -m keyfold JOB TABLES_DIR [--out PATH]``.
 
 Without ``--out`` the first rows are shown; with it the whole result is written as
-Parquet to a new folder. ``--list`` prints the job names.
+Parquet to a new folder. ``--list`` prints the job names. Raw text files are first
+loaded as line tables with ``--stage NAME=PATH ... --into TABLES_DIR``.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ import sys
 
 from keyfold.jobs import batch_jobs
 from keyfold.session import local_session
+from keyfold.sources.tables import stage_line_files
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -21,7 +23,15 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--out", help="write the result as Parquet to this new folder")
     parser.add_argument("--rows", type=int, default=20, help="rows to show when not writing")
     parser.add_argument("--list", action="store_true", help="list the job names")
+    parser.add_argument("--stage", nargs="+", metavar="NAME=PATH", help="load text files as line tables")
+    parser.add_argument("--into", help="folder that receives the staged line tables")
     args = parser.parse_args(argv)
+    if args.stage:
+        if not args.into:
+            parser.error("--stage needs --into")
+        sources = dict(item.split("=", 1) for item in args.stage)
+        stage_line_files(local_session("keyfold-stage"), sources, args.into)
+        return 0
     if args.list or not args.job:
         print("\n".join(sorted(jobs)))
         return 0

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -17,3 +18,38 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     parse rules drop; lines are never split or joined otherwise.
     """
     return spark.read.text(path, lineSep="\n").withColumnRenamed("value", "line")
+
+
+def read_line_files(spark: SparkSession, path: str) -> DataFrame:
+    """Text files as a line table ``line_id, line``, lines exactly as stored.
+
+    Lines split at LF only, so a CRLF file keeps one trailing CR per line, which the
+    parse rules drop. ``line_id`` grows with the position of the line in its file
+    (it is unique, but not contiguous): Spark reads the splits of a file in order,
+    and the id combines the split's task number with the row's place in it, so it is
+    the same on every run and after a task is retried.
+    """
+    lines = spark.read.text(path, lineSep="\n")
+    return lines.select(F.monotonically_increasing_id().alias("line_id"), F.col("value").alias("line"))
+
+
+def read_book_files(spark: SparkSession, path: str) -> DataFrame:
+    """Book text files as ``line_id, book_id, line``; ``book_id`` is a stable hash of the file path."""
+    lines = spark.read.text(path, lineSep="\n")
+    return lines.select(
+        F.monotonically_increasing_id().alias("line_id"),
+        F.xxhash64(F.input_file_name()).alias("book_id"),
+        F.col("value").alias("line"),
+    )
+
+
+def stage_line_files(spark: SparkSession, sources: dict[str, str], tables_dir: str) -> None:
+    """Load raw text files as the line tables every job reads, ``<tables_dir>/<name>.parquet``.
+
+    ``sources`` maps a line-table name (``order_lines``, ``rating_lines``, ...) to a
+    file, folder or glob of text files; ``book_lines`` gets a book id per file.
+    Each table is written once to a new folder, never over an existing one.
+    """
+    for name, path in sources.items():
+        lines = read_book_files(spark, path) if name == "book_lines" else read_line_files(spark, path)
+        lines.write.mode("errorifexists").parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")

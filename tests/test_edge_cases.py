@@ -229,3 +229,18 @@ def test_lookup_raises_or_marks_missing_keys(spark):
     with pytest.raises(Exception, match="no dimension row"):
         lookup(facts, dim, "id", ["name"], "version", on_missing="error").collect()
     assert lookup(facts.where("id < 3"), dim, "id", ["name"], "version", on_missing="error").count() == 2
+
+
+def test_jobs_run_from_raw_text_files(spark, small):
+    """Lines written out as text files and staged back give the same results as the line tables."""
+    from keyfold.sinks.files import write_text_lines
+    from keyfold.sources.tables import stage_line_files
+
+    raw = scratch_path(spark, "raw-files")
+    for name in ("order_lines", "people_lines", "title_lines", "rating_lines", "book_lines"):
+        ordered = spark.read.parquet(f"{small}/{name}.parquet").orderBy("line_id").coalesce(1)
+        write_text_lines(ordered.select("line"), f"{raw}/{name}")
+    staged = scratch_path(spark, "staged")
+    stage_line_files(spark, {n: f"{raw}/{n}" for n in ("order_lines", "people_lines", "title_lines", "rating_lines", "book_lines")}, staged)
+    for job in (orders.customer_spend, people.friends_by_age, ratings.top_movies_with_titles, ratings.latest_title_per_movie, books.word_frequency):
+        assert Counter(map(tuple, job(spark, staged).collect())) == Counter(map(tuple, job(spark, small).collect()))
