@@ -7,6 +7,29 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+# Settings for large inputs on a cluster. Adaptive execution picks the number of
+# reduce tasks from the measured shuffle size (start high, coalesce to ~128 MB
+# partitions), splits skewed join partitions, and broadcasts a join side only when
+# its measured size is below the threshold; file splits stay at 128 MB.
+CLUSTER_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "8192",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.files.maxPartitionBytes": "128m",
+    "spark.sql.session.timeZone": "UTC",
+}
+
+
+def apply_cluster_settings(spark: SparkSession) -> SparkSession:
+    """Apply :data:`CLUSTER_SETTINGS` to a running session (all are runtime SQL settings)."""
+    for key, value in CLUSTER_SETTINGS.items():
+        spark.conf.set(key, value)
+    return spark
+
+
 def local_session(app_name: str = "keyfold", cores: str = "*", shuffle_partitions: int = 8) -> SparkSession:
     """A local session tuned for small inputs: few shuffle partitions, AQE on, UI off, UTC clock."""
     return (
