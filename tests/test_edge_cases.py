@@ -6,7 +6,6 @@ import datetime as dt
 import decimal
 import hashlib
 import os
-import uuid
 from collections import Counter
 
 import pytest
@@ -216,7 +215,6 @@ def test_people_json_schema_is_declared():
 
 def test_scratch_paths_are_unique(spark):
     assert scratch_path(spark, "x") != scratch_path(spark, "x")
-    assert uuid.UUID(int=0)
 
 
 def test_lookup_raises_or_marks_missing_keys(spark):

@@ -158,3 +158,27 @@ def test_incremental_append_keeps_every_row_once(spark, small):
 
 def test_folder_names_are_not_reused(spark):
     assert os.path.basename(scratch_path(spark, "a")) != os.path.basename(scratch_path(spark, "a"))
+
+
+def _hashable(value):
+    if isinstance(value, list):
+        return tuple(_hashable(v) for v in value)
+    if hasattr(value, "asDict"):
+        return tuple(_hashable(v) for v in value)
+    return value
+
+
+@pytest.mark.parametrize("fmt", ["csv", "json"])
+def test_text_format_snapshots_read_back_unchanged(spark, small, fmt):
+    base = scratch_path(spark, f"test-ingest-{fmt}")
+    # CSV cannot hold the list and struct columns of accounts, so that format loads payments only.
+    tables = {"payments": "src_payments"} if fmt == "csv" else {"payments": "src_payments", "accounts": "src_accounts"}
+    source = ingest.source_catalog(spark, small, list(tables.values()), base)
+    target = create_database(spark, "lake", f"{base}/lake-catalog")
+    job = ingest.IngestJob(source, "src_", target, "", f"{base}/lake", fmt=fmt)
+    report = {r.target_table: r for r in ingest.ingest(spark, job).collect()}
+    for name, table in tables.items():
+        got = spark.table(ingest.stable_name(job, name))
+        want = spark.read.parquet(f"{small}/{table}.parquet")
+        assert got.columns == want.columns and report[name].row_count == want.count()
+        assert Counter(_hashable(r) for r in got.collect()) == Counter(_hashable(r) for r in want.collect())
