@@ -32,10 +32,11 @@ _WHOLE_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 
 def object_text(line: Column | str) -> Column:
-    """The line with outer blanks trimmed and then one trailing comma removed."""
+    """The line with outer blanks trimmed and then one trailing comma removed
+    (blanks left before that comma are trimmed too, as JSON allows them)."""
     col = F.col(line) if isinstance(line, str) else line
     trimmed = F.regexp_replace(col, r"\A[ \t\r\n]+|[ \t\r\n]+\z", "")
-    return F.regexp_replace(trimmed, r",\z", "")
+    return F.regexp_replace(trimmed, r"[ \t\r\n]*,\z", "")
 
 
 def check_people_json(raw: DataFrame, schema: StructType = PEOPLE_JSON_SCHEMA) -> DataFrame:

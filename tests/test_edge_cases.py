@@ -134,6 +134,7 @@ def test_json_lines_with_trailing_commas(spark):
         '{"id": "2", "name": "Bo", "age": "31", "address": {"city": "X", "zip": null}}',
         '{"id": "3", "age": true},',
         '{"id": "4", "age": 1.5, "friends": null}',
+        '\t{"id": "6", "name": "Sp"} ,  ',
         '{"id": "5", "name": "Cut"',
         "not json",
         "",
@@ -141,7 +142,7 @@ def test_json_lines_with_trailing_commas(spark):
     ]
     folder = line_tables(spark, people_json=lines)
     rows = {r.id: r for r in people_json.read_people_json(spark, folder).collect()}
-    assert set(rows) == {"1", "2", "3", "4"}
+    assert set(rows) == {"1", "2", "3", "4", "6"}
     assert (rows["1"].age, rows["1"].friends, rows["1"].address) == ("30", "4", None)
     assert (rows["2"].age, rows["2"].address.city, rows["2"].address.zip) == ("31", "X", None)
     assert rows["3"].age == "true" and rows["4"].age == "1.5"
