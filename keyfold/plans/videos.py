@@ -50,18 +50,18 @@ JOBS = [
 
 
 def latest_video_rows(videos: DataFrame, values: list[str], extra_aggs=None) -> DataFrame:
-    """One row per video with ``values`` from its latest row."""
+    """One row per video with ``values`` from its latest row, plus any ``extra_aggs`` over all its rows."""
     rest = [v for v in values if v not in LATEST_ORDER]
     latest = latest_per_key(videos, ["video_id"], LATEST_ORDER, [*LATEST_ORDER, *rest], extra_aggs)
-    return latest.select("video_id", *values, *[c for c in latest.columns if c.startswith("_extra")])
+    return latest.drop(*[c for c in LATEST_ORDER if c not in values])
 
 
 def video_latest_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Latest statistics of every trending video and its number of distinct trending days."""
     videos = read_table(spark, tables_dir, "trending_videos")
     values = ["channel_title", "category_id", "trending_date", "views", "likes", "dislikes", "comment_count", "crawled_at"]
-    latest = latest_video_rows(videos, values, [F.count_distinct("trending_date").alias("_extra_days")])
-    return latest.select("video_id", *values, F.col("_extra_days").alias("trending_days"))
+    latest = latest_video_rows(videos, values, [F.count_distinct("trending_date").alias("trending_days")])
+    return latest.select("video_id", *values, "trending_days")
 
 
 def category_view_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
