@@ -182,3 +182,31 @@ def test_text_format_snapshots_read_back_unchanged(spark, small, fmt):
         want = spark.read.parquet(f"{small}/{table}.parquet")
         assert got.columns == want.columns and report[name].row_count == want.count()
         assert Counter(_hashable(r) for r in got.collect()) == Counter(_hashable(r) for r in want.collect())
+
+
+def test_snapshot_from_a_jdbc_database(spark):
+    """Tables of an embedded in-process database (no server) are copied by key ranges and published."""
+    import datetime as dt
+    import decimal
+    import uuid
+
+    url = f"jdbc:derby:memory:keyfold_test_{uuid.uuid4().hex[:8]};create=true"
+    driver = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    # Made-up payment rows: a NULL note, an empty note, a note with a comma and a newline.
+    rows = [
+        (1, decimal.Decimal("1.10"), "", dt.datetime(2024, 1, 1, 0, 0, 0, 123456)),
+        (2, None, None, dt.datetime(2024, 1, 2)),
+        (9, decimal.Decimal("-3.00"), "a, b\nc", dt.datetime(2024, 1, 3, 4, 5, 6, 1)),
+        (9, decimal.Decimal("-3.00"), "a, b\nc", dt.datetime(2024, 1, 3, 4, 5, 6, 1)),
+    ]
+    source = spark.createDataFrame(rows, "payment_id bigint, amount decimal(18,2), note string, updated_at timestamp_ntz")
+    source.write.jdbc(url, "SRC_PAYMENTS", properties=driver)
+    spark.createDataFrame([(1,)], "x bigint").write.jdbc(url, "OTHER", properties=driver)
+    base = scratch_path(spark, "test-jdbc-ingest")
+    target = create_database(spark, "lake", f"{base}/lake-catalog")
+    jdbc = ingest.JdbcSource(url, ["SRC_PAYMENTS", "OTHER"], driver, {"SRC_PAYMENTS": "payment_id"}, 3)
+    job = ingest.IngestJob("", "SRC_", target, "", f"{base}/lake", jdbc=jdbc, connection="payments-db")
+    report = ingest.ingest(spark, job).collect()
+    assert [(r.target_table, r.table_version, r.row_count) for r in report] == [("PAYMENTS", 0, 4)]
+    got = spark.table(ingest.stable_name(job, "PAYMENTS"))
+    assert Counter(map(tuple, got.collect())) == Counter(map(tuple, source.collect()))
