@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from keyfold.plans import accounts, books, ingest, orders, ratings, videos, weather
 from keyfold.session import scratch_path
 from keyfold.sources.catalog import create_database, register_table
-from keyfold.streaming import jobs
+from keyfold.sources.parsers import rated_movies
+from keyfold.streaming import jobs, running
 
 
 def plan_text(df) -> str:
@@ -143,6 +144,16 @@ def test_running_counts_survive_restarts(spark, small):
     got = {r.movie_id: r.n for r in jobs.running_totals(spark, output, ["movie_id"]).collect()}
     want = {r.movie_id: r.n for r in ratings.movie_popularity(spark, small).collect()}
     assert got == want
+    # After a compaction the result reads only the newest epoch, and later batches still count.
+    compacted = running.compact_running_result(spark, output, ["movie_id"])
+    assert {r.movie_id: r.n for r in jobs.running_totals(spark, output, ["movie_id"]).collect()} == want
+    again = raw.where("line_id % 2 = 0")
+    again.write.mode("append").parquet(landing)
+    jobs.rating_counts_stream(spark, landing, checkpoint, output).awaitTermination()
+    extra = Counter(r.movie_id for r in rated_movies(again).collect())
+    expected = {m: want.get(m, 0) + extra.get(m, 0) for m in set(want) | set(extra)}
+    assert {r.movie_id: r.n for r in jobs.running_totals(spark, output, ["movie_id"]).collect()} == expected
+    assert compacted >= 0
 
 
 def test_incremental_append_keeps_every_row_once(spark, small):
