@@ -1,0 +1 @@
+"""Column expressions for reading text by field position: splitting, number rules, tokenising."""

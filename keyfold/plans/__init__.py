@@ -1,0 +1 @@
+"""Jobs, one function per report or load, each taking (spark, tables_dir)."""

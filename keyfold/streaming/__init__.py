@@ -1,0 +1 @@
+"""Structured Streaming jobs: checkpointed running aggregates and exactly-once incremental loads."""
