@@ -195,7 +195,8 @@ def test_text_format_snapshots_read_back_unchanged(spark, small, fmt):
         assert Counter(_hashable(r) for r in got.collect()) == Counter(_hashable(r) for r in want.collect())
 
 
-def test_snapshot_from_a_jdbc_database(spark):
+@pytest.mark.parametrize("drop_empty", [False, True])
+def test_snapshot_from_a_jdbc_database(spark, drop_empty):
     """Tables of an embedded in-process database (no server) are copied by key ranges and published."""
     import datetime as dt
     import decimal
@@ -211,13 +212,19 @@ def test_snapshot_from_a_jdbc_database(spark):
         (9, decimal.Decimal("-3.00"), "a, b\nc", dt.datetime(2024, 1, 3, 4, 5, 6, 1)),
     ]
     source = spark.createDataFrame(rows, "payment_id bigint, amount decimal(18,2), note string, updated_at timestamp_ntz")
+    source = source.withColumn("legacy", F.lit(None).cast("string"))
     source.write.jdbc(url, "SRC_PAYMENTS", properties=driver)
     spark.createDataFrame([(1,)], "x bigint").write.jdbc(url, "OTHER", properties=driver)
     base = scratch_path(spark, "test-jdbc-ingest")
     target = create_database(spark, "lake", f"{base}/lake-catalog")
     jdbc = ingest.JdbcSource(url, ["SRC_PAYMENTS", "OTHER"], driver, {"SRC_PAYMENTS": "payment_id"}, 3)
-    job = ingest.IngestJob("", "SRC_", target, "", f"{base}/lake", jdbc=jdbc, connection="payments-db")
+    job = ingest.IngestJob(
+        "", "SRC_", target, "", f"{base}/lake", jdbc=jdbc, connection="payments-db", drop_empty_columns=drop_empty
+    )
     report = ingest.ingest(spark, job).collect()
     assert [(r.target_table, r.table_version, r.row_count) for r in report] == [("PAYMENTS", 0, 4)]
     got = spark.table(ingest.stable_name(job, "PAYMENTS"))
+    assert got.columns == source.columns
     assert Counter(map(tuple, got.collect())) == Counter(map(tuple, source.collect()))
+    files = spark.read.parquet(f"{base}/lake/PAYMENTS/version_0")
+    assert ("legacy" in files.columns) != drop_empty
