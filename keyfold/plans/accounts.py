@@ -42,13 +42,13 @@ JOBS = [
 def latest_payments(payments: DataFrame) -> DataFrame:
     """Latest row of every payment plus ``versions``, its number of distinct rows.
 
-    The rows are hash-partitioned once by payment id. That partitioning already
-    satisfies both the removal of exact repeats (grouped by every column, payment id
-    among them) and the per-payment aggregation, so the job needs one shuffle, not
-    two. The latest row is a ``max`` over a struct, an aggregate, never a sort of a
-    payment's history in one task.
+    Exact repeats are removed by an aggregate over every column, and the latest row
+    is a ``max`` over a struct per payment; both reduce rows inside each task before
+    their shuffle, so even a payment id holding a large share of all rows reaches
+    any single task pre-aggregated. (Partitioning once by payment id would save a
+    shuffle but send such a payment's raw rows to one task.)
     """
-    distinct = payments.select(*PAYMENT_COLUMNS).repartition("payment_id").distinct()
+    distinct = payments.select(*PAYMENT_COLUMNS).distinct()
     rest = [c for c in PAYMENT_COLUMNS if c not in ("payment_id", "updated_at", "status")]
     latest = latest_per_key(
         distinct,

@@ -104,9 +104,13 @@ def movie_counts_with_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ratings_missing_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rated movies with no counting title line, most-rated first."""
+    """Rated movies with no counting title line, most-rated first.
+
+    Both sides are reduced to one row per movie before the anti-join (counts, and
+    distinct titled ids), so a movie id on many lines never crosses the shuffle as raw lines.
+    """
     counts = movie_popularity(spark, tables_dir)
-    titled = parse_title_lines(spark, tables_dir).select("movie_id")
+    titled = parse_title_lines(spark, tables_dir).select("movie_id").distinct()
     return counts.join(titled, "movie_id", "left_anti").orderBy(F.desc("n"), F.asc("movie_id"))
 
 

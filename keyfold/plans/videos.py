@@ -88,14 +88,14 @@ def channel_engagement(spark: SparkSession, tables_dir: str) -> DataFrame:
 def top_trending_channels(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` channels with the most distinct videos; ties to more entries, then the smaller title.
 
-    Rows are hash-partitioned once by (channel, video): that partitioning serves
-    both the removal of repeated entries and the count per (channel, video), and a
-    channel holding a large share of all rows is still spread by its videos. Only
-    one small partial aggregate per channel crosses the second shuffle.
+    Distinct entries are found first, then counted per (channel, video) and finally
+    per channel. Every step is an aggregate that reduces rows inside each task
+    before its shuffle, so a channel or a video holding a large share of all rows
+    is never gathered into one task as raw rows.
     """
     videos = read_table(spark, tables_dir, "trending_videos")
     keys = ["channel_title", "video_id"]
-    entries = videos.select(*keys, "trending_date", "country").repartition(*keys).distinct()
+    entries = videos.select(*keys, "trending_date", "country").distinct()
     per_video = entries.groupBy("channel_title", "video_id").agg(F.count(F.lit(1)).alias("entries"))
     per_channel = per_video.groupBy("channel_title").agg(
         F.count(F.lit(1)).alias("videos"), F.sum("entries").alias("entries")
