@@ -6,9 +6,22 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from keyfold.plans import accounts, books, ingest, orders, people, people_json, quality, ratings, roundtrip, videos, weather
+from keyfold.plans import (
+    accounts,
+    books,
+    ingest,
+    orders,
+    people,
+    people_json,
+    quality,
+    ratings,
+    roundtrip,
+    staging,
+    videos,
+    weather,
+)
 
-_MODULES = [orders, people, weather, ratings, books, people_json, quality, videos, accounts, roundtrip, ingest]
+_MODULES = [orders, people, weather, ratings, books, people_json, quality, videos, accounts, roundtrip, ingest, staging]
 
 
 def batch_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

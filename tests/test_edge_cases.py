@@ -243,3 +243,17 @@ def test_jobs_run_from_raw_text_files(spark, small):
     stage_line_files(spark, {n: f"{raw}/{n}" for n in ("order_lines", "people_lines", "title_lines", "rating_lines", "book_lines")}, staged)
     for job in (orders.customer_spend, people.friends_by_age, ratings.top_movies_with_titles, ratings.latest_title_per_movie, books.word_frequency):
         assert Counter(map(tuple, job(spark, staged).collect())) == Counter(map(tuple, job(spark, small).collect()))
+
+
+def test_parse_once_split_matches_parse_and_quarantine(spark, data_root):
+    from keyfold.plans.staging import parse_and_split
+
+    tables = os.path.join(data_root, "odd")
+    out = scratch_path(spark, "parsed-split")
+    report = {r.source_table: (r.parsed, r.rejected) for r in parse_and_split(spark, tables, out).collect()}
+    bad = quality.quarantine_bad_lines(spark, tables)
+    for name, parse in [("order_lines", orders.parse_order_lines), ("rating_lines", ratings.parse_rating_lines),
+                        ("people_json", people_json.read_people_json)]:
+        parsed = spark.read.parquet(f"{out}/{name}").where("NOT rejected")
+        assert report[name] == (parse(spark, tables).count(), bad.where(F.col("source_table") == name).count())
+        assert {r.line_id for r in parsed.select("line_id").collect()} == {r.line_id for r in parse(spark, tables).collect()}
