@@ -32,6 +32,7 @@ def as_dict(df, key, value):
 
 
 def test_floored_and_exact_means(spark):
+    # Made-up people lines (names and numbers invented for the test), with malformed ones.
     lines = ["1,Ann,30,3", "2,Bob,30,4\r", "3, Cy, 40, -3", "4,Di,40,-4", "5,Ed,x,1", "6,Fay,40", ""]
     folder = line_tables(spark, people_lines=lines)
     assert as_dict(people.friends_by_age(spark, folder), "age", "mean_friends") == {30: 3, 40: -4}
@@ -40,6 +41,7 @@ def test_floored_and_exact_means(spark):
 
 
 def test_padded_fields_keep_the_name_as_written(spark):
+    # Made-up people lines with padded fields.
     folder = line_tables(spark, people_lines=["7, Zoë , 21 ,5,extra", "8,+9,-2,0"])
     rows = sorted(people.parse_people_lines(spark, folder).collect())
     assert [(r.id, r.name, r.age, r.friends) for r in rows] == [(7, " Zoë ", 21, 5), (8, "+9", -2, 0)]
@@ -69,6 +71,7 @@ def test_maximum_matches_tmax_as_a_substring_and_range_keeps_missing_sides(spark
 
 
 def test_money_sums_are_exact_and_keys_stay_text(spark):
+    # Made-up order lines with dirty amounts.
     lines = ["2,a,0.10", "2,b,0.20\r", "02,a,1e3", "2,c, 1.5 ", "3,a,n/a", "3,b,3,50", "4,a,NaN", "4,a,", "5,a"]
     folder = line_tables(spark, order_lines=lines)
     totals = as_dict(orders.customer_spend(spark, folder), "customer_id", "total")
@@ -129,6 +132,7 @@ def test_title_lookup_marks_missing_and_takes_the_latest_line(spark):
 
 
 def test_json_lines_with_trailing_commas(spark):
+    # Made-up people records as JSON lines, including cut-off and non-JSON lines.
     lines = [
         '  {"id": "1", "name": "Ann", "age": 30, "friends": "4"},',
         '{"id": "2", "name": "Bo", "age": "31", "address": {"city": "X", "zip": null}}',
