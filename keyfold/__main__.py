@@ -10,11 +10,28 @@ from __future__ import annotations
 import argparse
 import sys
 
+from pyspark.sql import SparkSession
+
 from keyfold.jobs import batch_jobs
-from keyfold.session import local_session
+from keyfold.session import LOCAL_SETTINGS, apply_cluster_settings
 from keyfold.sources.tables import stage_line_files
 
 
+def cli_session() -> SparkSession:
+    """The session to run in, on the master given by ``spark-submit`` or the environment.
+
+    Without any master setting the job runs locally on every core with few shuffle
+    partitions; on a cluster the settings for large inputs are applied. The web UI
+    stays off either way.
+    """
+    spark = SparkSession.builder.appName("keyfold").config("spark.ui.enabled", "false").getOrCreate()
+    if spark.conf.get("spark.master", "local[*]").startswith("local"):
+        for key, value in LOCAL_SETTINGS.items():
+            spark.conf.set(key, value)
+        return spark
+    return apply_cluster_settings(spark)
+
+
 def main(argv: list[str] | None = None) -> int:
     jobs = batch_jobs()
     parser = argparse.ArgumentParser(prog="python -m keyfold", description=__doc__)
@@ -30,14 +47,14 @@ def main(argv: list[str] | None = None) -> int:
         if not args.into:
             parser.error("--stage needs --into")
         sources = dict(item.split("=", 1) for item in args.stage)
-        stage_line_files(local_session("keyfold-stage"), sources, args.into)
+        stage_line_files(cli_session(), sources, args.into)
         return 0
     if args.list or not args.job:
         print("\n".join(sorted(jobs)))
         return 0
     if not args.tables_dir:
         parser.error("TABLES_DIR is required")
-    spark = local_session("keyfold-cli")
+    spark = cli_session()
     result = jobs[args.job](spark, args.tables_dir)
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)

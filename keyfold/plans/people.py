@@ -74,13 +74,15 @@ def age_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
 TEEN_PEOPLE_QUERY = "SELECT * FROM {people} WHERE age BETWEEN :low AND :high"
 
 
-def teen_people(spark: SparkSession, tables_dir: str, low: int = 13, high: int = 19) -> DataFrame:
+def teen_people(
+    spark: SparkSession, tables_dir: str, low: int = 13, high: int = 19, view: str = "parsed_people"
+) -> DataFrame:
     """People aged ``low`` to ``high`` inclusive, answered by Spark SQL over a named view.
 
-    The parsed people are registered as a temporary view so any SQL user can query
-    them by name; the bounds are bound as named parameters, not pasted into the text.
+    The parsed people are registered as the session's temporary view ``view`` so any
+    SQL user can query them by name; the bounds are bound as named parameters, not
+    pasted into the text.
     """
-    view = "people"
     parse_people_lines(spark, tables_dir).createOrReplaceTempView(view)
     return spark.sql(TEEN_PEOPLE_QUERY.format(people=view), args={"low": low, "high": high})
 
