@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from keyfold.operators.latest import latest_per_key
 from keyfold.operators.ranking import top_k
-from keyfold.operators.schema import apply_mapping, drop_null_fields
+from keyfold.operators.schema import apply_mapping, drop_null_fields, resolve_choice
 from keyfold.session import scratch_path
 from keyfold.sources.catalog import create_database, read_catalog_table, register_table
 from keyfold.sources.tables import read_table
@@ -127,9 +127,11 @@ def video_tag_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def clean_export(source: DataFrame, path: str) -> DataFrame:
-    """Map a trending-video table to its fourteen published columns, drop empty columns,
-    and write one unpartitioned Parquet folder; returns the folder read back."""
-    mapped = apply_mapping(source, VIDEO_EXPORT_MAPPING)
+    """Map a trending-video table to its fourteen published columns, resolve mixed-type
+    columns, drop empty columns, and write one unpartitioned Parquet folder; returns the
+    folder read back. Resolving acts only on columns mapped to VARIANT, so with the
+    standard mapping it changes nothing and reads no data."""
+    mapped = resolve_choice(apply_mapping(source, VIDEO_EXPORT_MAPPING))
     pruned = drop_null_fields(mapped)
     pruned.write.mode("errorifexists").parquet(path)
     return source.sparkSession.read.parquet(path)

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from keyfold.operators import schema as schema_ops
 from keyfold.operators.rows import keep_rows
 
 # Declared schema of a people object; every scalar is read as the text of its value.
@@ -27,10 +28,6 @@ PEOPLE_JSON_COLUMNS = ["line_id", "id", "name", "age", "friends", "address"]
 
 _CORRUPT = "_corrupt_record"
 
-# JSON value types as reported by schema_of_variant, grouped into struct members.
-_WHOLE_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
-
-
 def object_text(line: Column | str) -> Column:
     """The line with outer blanks trimmed and then one trailing comma removed
     (blanks left before that comma are trimmed too, as JSON allows them)."""
@@ -59,45 +56,15 @@ def read_people_json(raw: DataFrame) -> DataFrame:
     return keep_rows(check_people_json(raw), F.col("reason").isNull()).select(*PEOPLE_JSON_COLUMNS)
 
 
-def _kind(value: Column) -> Column:
-    """Member name for a JSON value: long, double, string or boolean; NULL for JSON null or absent."""
-    t = F.schema_of_variant(value)
-    return (
-        F.when(t.isin(*_WHOLE_TYPES), F.lit("long"))
-        .when(t.startswith("DECIMAL") | t.isin("DOUBLE", "FLOAT"), F.lit("double"))
-        .when(t == "STRING", F.lit("string"))
-        .when(t == "BOOLEAN", F.lit("boolean"))
-    )
-
-
-_MEMBER_TYPES = {"long": "bigint", "double": "double", "string": "string", "boolean": "boolean"}
-
-
 def resolve_choice(raw: DataFrame, fields: tuple[str, ...] = ("age", "friends")) -> DataFrame:
     """Counting JSON people with each mixed-type field as a struct of one member per type seen.
 
-    A first, small aggregation finds the set of JSON types each field takes over the
-    whole input (at most four names per field reach the driver); the projection then
-    sets exactly the member of each row's own type, so a quoted number stays a string
-    and ``true`` stays a boolean. JSON null or an absent key gives a NULL struct.
+    The fields are taken from each object as VARIANT values, so the JSON type of
+    every value is kept, and :func:`keyfold.operators.schema.resolve_choice` turns
+    them into structs.
     """
     counted = keep_rows(check_people_json(raw), F.col("reason").isNull())
     doc = F.try_parse_json(object_text("line"))
-    with_values = counted.select(
-        *PEOPLE_JSON_COLUMNS, *[F.try_variant_get(doc, f"$.{f}", "variant").alias(f"_v_{f}") for f in fields]
-    )
-    seen_row = with_values.agg(*[F.collect_set(_kind(F.col(f"_v_{f}"))).alias(f) for f in fields]).first()
-    resolved = []
-    for f in fields:
-        members = [m for m in _MEMBER_TYPES if m in set(seen_row[f] or [])]
-        value, kind = F.col(f"_v_{f}"), _kind(F.col(f"_v_{f}"))
-        if not members:
-            resolved.append(F.lit(None).cast("string").alias(f))
-            continue
-        struct = F.struct(
-            *[F.when(kind == m, F.try_variant_get(value, "$", _MEMBER_TYPES[m])).alias(m) for m in members]
-        )
-        resolved.append(F.when(kind.isNotNull(), struct).alias(f))
     keep = [c for c in PEOPLE_JSON_COLUMNS if c not in fields]
-    out = with_values.select(*keep, *resolved)
-    return out.select(*PEOPLE_JSON_COLUMNS)
+    with_values = counted.select(*keep, *[F.try_variant_get(doc, f"$.{f}", "variant").alias(f) for f in fields])
+    return schema_ops.resolve_choice(with_values, list(fields)).select(*PEOPLE_JSON_COLUMNS)

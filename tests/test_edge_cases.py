@@ -261,3 +261,17 @@ def test_parse_once_split_matches_parse_and_quarantine(spark, data_root):
         parsed = spark.read.parquet(f"{out}/{name}").where("NOT rejected")
         assert report[name] == (parse(spark, tables).count(), bad.where(F.col("source_table") == name).count())
         assert {r.line_id for r in parsed.select("line_id").collect()} == {r.line_id for r in parse(spark, tables).collect()}
+
+
+def test_resolve_choice_on_variant_columns(spark):
+    from keyfold.operators.schema import resolve_choice
+
+    # Made-up values of one field seen with several JSON types.
+    rows = [(1, '{"k": 1}'), (2, '{"k": "2"}'), (3, '{"k": true}'), (4, '{"k": 1.5}'), (5, '{"k": null}'), (6, "{}")]
+    df = spark.createDataFrame(rows, "id bigint, j string").select("id", F.try_variant_get(F.parse_json("j"), "$.k", "variant").alias("k"))
+    got = {r.id: (r.k.asDict() if r.k is not None else None) for r in resolve_choice(df).collect()}
+    assert got[1] == {"long": 1, "double": None, "string": None, "boolean": None}
+    assert got[2]["string"] == "2" and got[3]["boolean"] is True and got[4]["double"] == 1.5
+    assert got[5] is None and got[6] is None
+    plain = spark.createDataFrame([(1, "x")], "id bigint, s string")
+    assert resolve_choice(plain) is plain
