@@ -76,11 +76,6 @@ def number_double(text: Column, pattern: str = NUMBER_PATTERN) -> Column:
     return number_text(text, pattern).try_cast("double")
 
 
-def number_decimal(text: Column) -> Column:
-    """Exact decimal value of a numeric field, or NULL."""
-    return number_text(text).try_cast(EXACT_DECIMAL)
-
-
 def floor_div(a: Column, b: Column) -> Column:
     """Integer division rounding toward negative infinity, for b > 0 (``-7 floor_div 2 = -4``)."""
     # a - pmod(a, b) is an exact multiple of b, so the decimal quotient is an exact integer.

@@ -205,6 +205,12 @@ def test_csv_round_trip_is_lossless(spark):
     source = spark.createDataFrame(rows, schema)
     back = roundtrip.table_round_trip(spark, source, "CSV", "t", scratch_path(spark, "edge-csv"))
     assert Counter(map(tuple, back.collect())) == Counter(map(tuple, source.collect()))
+    from keyfold.sinks.files import read_files, write_files
+
+    folder = scratch_path(spark, "edge-csv-files")
+    write_files(source, folder, "csv")
+    direct = read_files(spark, folder, "csv", source.schema)
+    assert Counter(map(tuple, direct.collect())) == Counter(map(tuple, source.collect()))
     back_json = roundtrip.table_round_trip(spark, source, "json", "t", scratch_path(spark, "edge-json"))
     assert Counter(map(tuple, back_json.collect())) == Counter(map(tuple, source.collect()))
 
