@@ -125,3 +125,25 @@ def test_latest_per_key_and_top_k_match_python(spark):
     assert [(r.k, r.n, r["rank"]) for r in ranked] == [
         (k, n, i + 1) for i, (k, n) in enumerate(sorted(counts.items(), key=lambda kv: (-kv[1], kv[0]))[:5])
     ]
+
+
+def test_weather_parse_matches_python(spark):
+    lines = random_lines(7)
+    got = {r.line_id: (r.station, r.element, r.value) for r in parsers.parse_weather_lines(frame(spark, lines)).collect()}
+    want = {}
+    for i, line in enumerate(lines):
+        f = py_drop_cr(line).split(",")
+        if len(f) >= 4 and NUM.fullmatch(f[3]):
+            want[i] = (f[0], f[2], float(f[3].strip(" \t")))
+    assert got == want
+
+
+def test_title_parse_matches_python(spark):
+    lines = random_lines(8)
+    got = {r.line_id: (r.movie_id, r.title) for r in parsers.parse_title_lines(frame(spark, lines)).collect()}
+    want = {}
+    for i, line in enumerate(lines):
+        f = py_drop_cr(line).split("|")
+        if len(f) >= 2 and py_int(f[0]) is not None:
+            want[i] = (py_int(f[0]), f[1])
+    assert got == want
