@@ -58,6 +58,22 @@ def parse_and_split(spark: SparkSession, tables_dir: str, out_dir: str, tables:
     return spark.createDataFrame(report, REPORT_SCHEMA)
 
 
+def _side(spark: SparkSession, out_dir: str, table: str, rejected: bool) -> DataFrame:
+    # Partition values may be inferred as booleans or text; compare as text, which still prunes folders.
+    rows = spark.read.parquet(f"{out_dir.rstrip('/')}/{table}")
+    return rows.where(F.col("rejected").cast("string") == ("true" if rejected else "false"))
+
+
+def read_parsed(spark: SparkSession, out_dir: str, table: str) -> DataFrame:
+    """The typed rows of a table written by :func:`parse_and_split`; only that side's files are read."""
+    return _side(spark, out_dir, table, False).select("line_id", *PARSED_COLUMNS[table])
+
+
+def read_rejected(spark: SparkSession, out_dir: str, table: str) -> DataFrame:
+    """The rejected raw lines of a table written by :func:`parse_and_split`, with their reason."""
+    return _side(spark, out_dir, table, True).select("line_id", "line", "reason")
+
+
 def parsed_line_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Parse all six line tables once into typed and rejected folders; report the counts."""
     return parse_and_split(spark, tables_dir, scratch_path(spark, "parsed-tables"))

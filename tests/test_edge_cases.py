@@ -281,3 +281,15 @@ def test_resolve_choice_on_variant_columns(spark):
     assert got[5] is None and got[6] is None
     plain = spark.createDataFrame([(1, "x")], "id bigint, s string")
     assert resolve_choice(plain) is plain
+
+
+def test_parsed_and_rejected_sides_read_back(spark, small):
+    from keyfold.plans.staging import parse_and_split, read_parsed, read_rejected
+
+    out = scratch_path(spark, "parsed-sides")
+    parse_and_split(spark, small, out, ["order_lines"])
+    typed = read_parsed(spark, out, "order_lines").select("line_id", "customer_id", "item_id", "amount")
+    assert Counter(map(tuple, typed.collect())) == Counter(map(tuple, orders.parse_order_lines(spark, small).collect()))
+    bad = read_rejected(spark, out, "order_lines")
+    expected = quality.quarantine_bad_lines(spark, small).where(F.col("source_table") == "order_lines")
+    assert {r.line_id for r in bad.collect()} == {r.line_id for r in expected.collect()}
