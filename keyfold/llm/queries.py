@@ -5,10 +5,38 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyfold.llm import bpe, simhash
+from keyfold.llm import bpe, decontamination, language, simhash, toxicity
+from keyfold.llm.texts import remainder
 from keyfold.sources.tables import read_table
 
 
+def language_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's main language, its share of the letters, and the languages of its spans.
+
+    A quarter of the documents is held out from training, to measure accuracy on.
+    """
+    documents = read_table(spark, tables_dir, "documents").withColumn("held_out", remainder("doc_id", 4) == 2)
+    model = language.train(documents.where("not held_out"))
+    return language.label(spark, documents, model, ["doc_id", "held_out"]).select(
+        "doc_id", "held_out", F.col("language").alias("lang_pred"), F.col("share").alias("score"),
+        "span_languages", "span_words",
+    )
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's probability of being toxic. A fifth of the documents is held out from training."""
+    documents = read_table(spark, tables_dir, "documents").withColumn("held_out", remainder("doc_id", 5) == 0)
+    model = toxicity.train(documents.where("not held_out"), read_table(spark, tables_dir, "labels"))
+    scores = toxicity.score(spark, documents, model, ["doc_id", "held_out"])
+    return scores.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every benchmark item that a document holds, with the place and how much of it is there."""
+    documents, items = read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark")
+    return decontamination.find_leaks(spark, documents, items)
+
+
 def simhash_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with its SimHash fingerprint and the smallest id of its near-duplicate group."""
     documents = read_table(spark, tables_dir, "documents")

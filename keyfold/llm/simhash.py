@@ -156,3 +156,19 @@ def near_duplicate_groups(
     smallest = linked.groupBy("root").agg(F.min("first_id").alias("component_id"))
     groups = linked.join(smallest, "root").select("fingerprint", "component_id")
     return prints.join(groups, "fingerprint").select(row_id, "fingerprint", "component_id")
+
+
+def one_of_each_group(
+    spark: SparkSession, rows: DataFrame, row_id: str = "doc_id", text: str = "text", width: int = 3, radius: int = 3
+) -> DataFrame:
+    """The rows, with all their columns, less near-duplicates: of every group the row with the smallest id stays.
+
+    Of rows that repeat an id one stays. Rows without an id can't be told apart, so all of them stay.
+    """
+    groups = written(spark, near_duplicate_groups(spark, rows, row_id, text, width, radius), "groups")
+    kept = rows.join(groups.where(f"{row_id} != component_id").select(row_id).distinct(), row_id, "left_anti")
+    repeated = groups.where(f"{row_id} is not null").groupBy(row_id).count().where("count > 1").select(row_id)
+    if not repeated.isEmpty():
+        once = kept.join(repeated, row_id, "left_semi").dropDuplicates([row_id])
+        kept = kept.join(repeated, row_id, "left_anti").unionByName(once)
+    return kept.select(rows.columns)

@@ -6,11 +6,13 @@ the words of a slice, not of a whole batch, are in memory at once; a text is nev
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, _parse_datatype_string
@@ -89,6 +91,12 @@ def written(spark: SparkSession, rows: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def shared(spark: SparkSession, model: object) -> Callable[[], object]:
+    """Send a model of bounded size to all executors; the function returned gives a task its copy."""
+    sent = spark.sparkContext.broadcast(cloudpickle.dumps(model))
+    return lambda: pickle.loads(sent.value)
+
+
 def remainder(column: str, modulus: int):
     """crc32 of the column's text form, modulo ``modulus``: a stable split of rows into folds."""
     return F.crc32(F.col(column).cast("string").cast("binary")) % modulus
