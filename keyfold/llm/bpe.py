@@ -29,7 +29,7 @@ WORDS = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|\s+")
 #: The pieces that byte-level tokenizers of this kind split words into before merging.
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Words that a task remembers; beyond that it starts anew.
-WORDS_KEPT = 400_000
+WORDS_KEPT = 200_000
 
 
 def tokenizer_path(folder: str | None = None) -> str:

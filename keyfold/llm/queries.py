@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyfold.llm import bpe, decontamination, language, simhash, toxicity
+from keyfold.llm import bpe, decontamination, language, licenses, simhash, toxicity, urls, vectors
 from keyfold.llm.texts import remainder
 from keyfold.sources.tables import read_table
 
@@ -23,6 +23,48 @@ def language_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every fiftieth vector the five others with the highest inner products, all as whole 256ths."""
+    rows = read_table(spark, tables_dir, "embeddings").select(
+        "vec_id", vectors.whole_numbers(F.col("embedding"), 256).alias("vector")
+    )
+    found = vectors.nearest(spark, rows, F.col("vec_id") % 50 == 0, k=5)
+    return found.select("query_id", "rank", "vec_id", "score")
+
+
+def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether to allow or block every page's URL, and the rule that says so, if there is one."""
+    rules = [
+        urls.Rule("allow", "com"),
+        urls.Rule("block", "example.com", "/en/"),
+        urls.Rule("allow", "www.example.com", "/en/"),
+        urls.Rule("block", "net", "/es/"),
+        urls.Rule("block", "net", "/fr/"),
+    ]
+    return urls.judge(spark, read_table(spark, tables_dir, "pages"), rules, urls.train(), ["page_id"])
+
+
+def license_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's licences: places of the phrases that name one, and labels of all phrases and notices."""
+    found = licenses.find_licenses(spark, read_table(spark, tables_dir, "documents"))
+    phrases = F.filter("spans", lambda s: s["phrase"])
+    starts = F.transform(phrases, lambda s: s["first_word"])
+
+    def labels(spans):
+        return F.array_join(F.array_sort(F.array_distinct(F.transform(spans, lambda s: s["label"]))), ",")
+
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size(phrases).cast("long").alias("n_base"),
+        F.array_min(starts).alias("first_word"),
+        F.array_max(starts).alias("last_word"),
+        labels(phrases).alias("base_labels"),
+        labels(F.col("spans")).alias("labels"),
+        F.coalesce(F.array_max(F.transform("spans", lambda s: s["similarity"])), F.lit(0.0)).alias("score"),
+    )
+
+
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's probability of being toxic. A fifth of the documents is held out from training."""
     documents = read_table(spark, tables_dir, "documents").withColumn("held_out", remainder("doc_id", 5) == 0)
