@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyfold.llm import bpe, decontamination, language, licenses, simhash, toxicity, urls, vectors
+from keyfold.llm import bpe, decontamination, language, licenses, maxent, simhash, toxicity, urls, vectors, wordpiece
 from keyfold.llm.texts import remainder
 from keyfold.sources.tables import read_table
 
@@ -44,6 +44,20 @@ def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return urls.judge(spark, read_table(spark, tables_dir, "pages"), rules, urls.train(), ["page_id"])
 
 
+def model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's log10 probability, by token shares and by the language model.
+
+    A seventh of the documents is held out from training, to measure both on.
+    """
+    documents = read_table(spark, tables_dir, "documents").withColumn("held_out", remainder("doc_id", 7) == 2)
+    return maxent.score_texts(spark, documents, "held_out")
+
+
+def wordpiece_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's number of word pieces."""
+    return wordpiece.count_pieces(spark, read_table(spark, tables_dir, "documents"), ["doc_id"])
+
+
 def license_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's licences: places of the phrases that name one, and labels of all phrases and notices."""
     found = licenses.find_licenses(spark, read_table(spark, tables_dir, "documents"))
