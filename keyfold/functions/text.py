@@ -20,8 +20,10 @@ NUMBER_PATTERN = r"\A[ \t]*[+-]?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?[ \t]*\z"
 PLAIN_NUMBER_PATTERN = r"\A[ \t]*[+-]?[0-9]+(?:\.[0-9]+)?[ \t]*\z"
 BLANKS = " \t"
 
-# Exact decimal type used for money sums: wide enough for exponent forms such as 1e3.
+# Exact decimal type used for money sums, and the size up to which single amounts are held
+# in it: 10^13 such amounts still add up without overflow.
 EXACT_DECIMAL = "decimal(38,10)"
+EXACT_LIMIT = 1e15
 
 
 def _col(c: Column | str) -> Column:

@@ -7,7 +7,7 @@ in text order; exact repeated rows count once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keyfold.operators.latest import latest_per_key
@@ -32,6 +32,7 @@ DECLARED_ACCOUNT_COLUMNS = [
 JOBS = [
     "payments_latest_state",
     "payments_by_account",
+    "payments_status_history",
     "account_hash_shard",
     "account_shard_sizes",
     "conform_to_declared_schema",
@@ -65,6 +66,25 @@ def payments_latest_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     return latest_payments(read_table(spark, tables_dir, "src_payments"))
 
 
+def payments_status_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every status change of every payment in order, one row each, to audit late rows.
+
+    A row is a change if its status differs from the one before it by ``updated_at``, then by
+    status. Repeated rows are dropped before the payments are put in order.
+    """
+    steps = read_table(spark, tables_dir, "src_payments").select("payment_id", "updated_at", "status").distinct()
+    in_order = Window.partitionBy("payment_id").orderBy("updated_at", "status")
+    before = steps.withColumn("previous_status", F.lag("status").over(in_order))
+    changes = before.where(~F.col("status").eqNullSafe(F.col("previous_status")))
+    return changes.select(
+        "payment_id",
+        F.row_number().over(in_order).cast("bigint").alias("change_no"),
+        "status",
+        "previous_status",
+        F.col("updated_at").alias("changed_at"),
+    )
+
+
 def payments_by_account(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per account in the payments: name, number of payments, and the amount now settled.
 
@@ -158,3 +178,11 @@ SELECT account_id, account_name, CAST(balance AS DOUBLE) AS balance, created_at,
 DROP_EMPTY_COLUMNS_SQL = """
 SELECT account_id, account_name, email, tier, balance, created_at, is_active, tags, address FROM src_accounts
 """
+
+PAYMENTS_STATUS_HISTORY_SQL = """
+WITH steps AS (SELECT DISTINCT payment_id, updated_at, status FROM src_payments),
+     before AS (SELECT *, lag(status) OVER (PARTITION BY payment_id ORDER BY updated_at, status) AS previous_status FROM steps)
+SELECT payment_id, row_number() OVER (PARTITION BY payment_id ORDER BY updated_at, status) AS change_no, status,
+       previous_status, updated_at AS changed_at
+FROM before WHERE status IS DISTINCT FROM previous_status
+"""

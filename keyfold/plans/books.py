@@ -58,13 +58,15 @@ def word_frequency_by_book(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _words(spark, tables_dir).groupBy("book_id", "word").agg(F.count(F.lit(1)).alias("n"))
 
 
-def approx_distinct_words(spark: SparkSession, tables_dir: str, rsd: float = 0.005) -> DataFrame:
-    """Estimated number of distinct words from one HyperLogLog++ sketch.
+def approx_distinct_words(spark: SparkSession, tables_dir: str, log_buckets: int = 16) -> DataFrame:
+    """Estimated number of distinct words from one HyperLogLog sketch.
 
-    Each task folds its words into a fixed-size sketch and only sketches are merged,
-    so no word list is shuffled; ``rsd`` = 0.5% puts a 2% miss beyond four standard errors.
+    Each task folds its words into a small sketch and only sketches are merged, so no word list
+    is shuffled; 2^16 buckets put a 2% miss beyond four standard errors. The sketch leaves out
+    empty text, which is a word here, so it takes hashes of the words.
     """
-    return _words(spark, tables_dir).agg(F.approx_count_distinct("word", rsd).cast("double").alias("approx_words"))
+    sketch = F.hll_sketch_agg(F.xxhash64("word"), F.lit(log_buckets))
+    return _words(spark, tables_dir).agg(F.hll_sketch_estimate(sketch).cast("double").alias("approx_words"))
 
 
 # Reference SQL (DuckDB) for the word jobs, over the table ``book_lines``.

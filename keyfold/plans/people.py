@@ -11,10 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyfold.functions.text import floor_div
-from keyfold.sources.parsers import parse_people_lines as _parse
-from keyfold.sources.tables import read_table
+from keyfold.sinks.quarantine import parse_and_route
+from keyfold.sources.line_tables import counting_lines
 
 
+PEOPLE_COLUMNS = ["id", "name", "age", "friends"]
+
 # Jobs of this module that take (spark, tables_dir).
 JOBS = [
     "parse_people_lines",
@@ -27,17 +29,22 @@ JOBS = [
 
 
 def parse_people_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Raw people lines as a named, typed table ``line_id, id, name, age, friends``."""
-    return _parse(read_table(spark, tables_dir, "people_lines"))
+    """Raw people lines as a named, typed table ``line_id, id, name, age, friends``; bad lines go to the quarantine."""
+    return parse_and_route(spark, tables_dir, "people_lines", PEOPLE_COLUMNS)
+
+
+def counted_people(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """People lines that count, as typed rows."""
+    return counting_lines(spark, tables_dir, "people_lines").select("line_id", *PEOPLE_COLUMNS)
 
 
 def _sums_by_age(spark: SparkSession, tables_dir: str) -> DataFrame:
     return (
-        parse_people_lines(spark, tables_dir)
+        counted_people(spark, tables_dir)
         .groupBy("age")
         .agg(
             F.count(F.lit(1)).alias("n"),
-            F.sum("friends").alias("friends_sum"),
+            F.sum(F.col("friends").cast("decimal(38,0)")).alias("friends_sum"),
             F.min("friends").alias("min_friends"),
             F.max("friends").alias("max_friends"),
         )
@@ -53,20 +60,20 @@ def friends_by_age(spark: SparkSession, tables_dir: str) -> DataFrame:
 def exact_mean_friends_by_age(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact, unrounded mean friend count per age."""
     sums = _sums_by_age(spark, tables_dir)
-    return sums.select("age", (F.col("friends_sum") / F.col("n")).alias("mean_friends"))
+    return sums.select("age", (F.col("friends_sum").cast("double") / F.col("n")).alias("mean_friends"))
 
 
 def friends_stats_by_age(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per age: number of people, smallest, largest and exact mean friend count."""
     sums = _sums_by_age(spark, tables_dir)
     return sums.select(
-        "age", "n", "min_friends", "max_friends", (F.col("friends_sum") / F.col("n")).alias("mean_friends")
+        "age", "n", "min_friends", "max_friends", (F.col("friends_sum").cast("double") / F.col("n")).alias("mean_friends")
     )
 
 
 def age_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Number of people per age, ordered by age."""
-    people = parse_people_lines(spark, tables_dir)
+    people = counted_people(spark, tables_dir)
     return people.groupBy("age").agg(F.count(F.lit(1)).alias("n")).orderBy("age")
 
 
@@ -83,7 +90,7 @@ def teen_people(
     SQL user can query them by name; the bounds are bound as named parameters, not
     pasted into the text.
     """
-    parse_people_lines(spark, tables_dir).createOrReplaceTempView(view)
+    counted_people(spark, tables_dir).createOrReplaceTempView(view)
     return spark.sql(TEEN_PEOPLE_QUERY.format(people=view), args={"low": low, "high": high})
 
 

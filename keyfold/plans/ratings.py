@@ -13,10 +13,9 @@ from pyspark.sql import functions as F
 
 from keyfold.operators.lookup import lookup
 from keyfold.operators.ranking import top_k
-from keyfold.sources.parsers import parse_rating_lines as _parse_ratings
-from keyfold.sources.parsers import parse_title_lines as _parse_titles
+from keyfold.sinks.quarantine import parse_and_route
+from keyfold.sources.line_tables import counting_lines, loosely_counted
 from keyfold.sources.parsers import rated_movies
-from keyfold.sources.tables import read_table
 
 
 # Jobs of this module that take (spark, tables_dir).
@@ -38,18 +37,28 @@ JOBS = [
 
 
 def parse_rating_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Raw rating lines as ``line_id, user_id, movie_id, score, rated_at``."""
-    return _parse_ratings(read_table(spark, tables_dir, "rating_lines"))
+    """Raw rating lines as ``line_id, user_id, movie_id, score, rated_at``; bad lines go to the quarantine."""
+    return parse_and_route(spark, tables_dir, "rating_lines", ["user_id", "movie_id", "score", "rated_at"])
 
 
 def parse_title_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Raw title lines as ``line_id, movie_id, title``, one row per counting line."""
-    return _parse_titles(read_table(spark, tables_dir, "title_lines"))
+    """Raw title lines as ``line_id, movie_id, title``, one row per counting line; bad lines go to the quarantine."""
+    return parse_and_route(spark, tables_dir, "title_lines", ["movie_id", "title"])
+
+
+def counted_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rating lines that count, as typed rows."""
+    return counting_lines(spark, tables_dir, "rating_lines")
+
+
+def counted_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Title lines that count, as ``line_id, movie_id, title``."""
+    return counting_lines(spark, tables_dir, "title_lines").select("line_id", "movie_id", "title")
 
 
 def movie_popularity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Number of rating lines per movie (``movie_id, n``); the score is ignored."""
-    movies = rated_movies(read_table(spark, tables_dir, "rating_lines"))
+    movies = loosely_counted(spark, tables_dir, "rating_lines", rated_movies, lambda typed: typed.select("movie_id"))
     return movies.groupBy("movie_id").agg(F.count(F.lit(1)).alias("n"))
 
 
@@ -66,7 +75,7 @@ def latest_titles(titles: DataFrame) -> DataFrame:
 
 def latest_title_per_movie(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current title of every movie in the title list, with its number of title lines."""
-    return latest_titles(parse_title_lines(spark, tables_dir))
+    return latest_titles(counted_titles(spark, tables_dir))
 
 
 def most_popular_movie(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -85,7 +94,7 @@ def top_movies_with_titles(spark: SparkSession, tables_dir: str, k: int = 10) ->
     """
     top = top_k(movie_popularity(spark, tables_dir), k, [F.desc("n"), F.asc("movie_id")])
     wanted = F.broadcast(top.select("movie_id"))
-    titles = parse_title_lines(spark, tables_dir).join(wanted, "movie_id", "left_semi")
+    titles = counted_titles(spark, tables_dir).join(wanted, "movie_id", "left_semi")
     named = lookup(top, titles, "movie_id", ["title"], order_by="line_id", broadcast_dim=True)
     return named.select("rank", "movie_id", "title", "n").orderBy("rank")
 
@@ -98,7 +107,7 @@ def movie_counts_with_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
     already a single row when it reaches the join.
     """
     counts = movie_popularity(spark, tables_dir)
-    titles = parse_title_lines(spark, tables_dir)
+    titles = counted_titles(spark, tables_dir)
     named = lookup(counts, titles, "movie_id", ["title"], order_by="line_id", match_col="has_title")
     return named.select("movie_id", "title", "has_title", "n")
 
@@ -110,13 +119,13 @@ def ratings_missing_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
     distinct titled ids), so a movie id on many lines never crosses the shuffle as raw lines.
     """
     counts = movie_popularity(spark, tables_dir)
-    titled = parse_title_lines(spark, tables_dir).select("movie_id").distinct()
+    titled = counted_titles(spark, tables_dir).select("movie_id").distinct()
     return counts.join(titled, "movie_id", "left_anti").orderBy(F.desc("n"), F.asc("movie_id"))
 
 
 def movie_mean_score(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Number of ratings and mean score per movie."""
-    ratings = parse_rating_lines(spark, tables_dir)
+    ratings = counted_ratings(spark, tables_dir)
     return ratings.groupBy("movie_id").agg(F.count(F.lit(1)).alias("ratings"), F.avg("score").alias("mean_score"))
 
 
@@ -127,13 +136,13 @@ def movie_distinct_raters(spark: SparkSession, tables_dir: str) -> DataFrame:
     then by movie, both with partial steps, so a popular movie is never gathered
     into one task as raw rows.
     """
-    ratings = parse_rating_lines(spark, tables_dir)
+    ratings = counted_ratings(spark, tables_dir)
     return ratings.groupBy("movie_id").agg(F.count_distinct("user_id").alias("raters"))
 
 
 def user_rating_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per user: ratings, distinct movies, and first and last rating time."""
-    ratings = parse_rating_lines(spark, tables_dir)
+    ratings = counted_ratings(spark, tables_dir)
     return ratings.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("ratings"),
         F.count_distinct("movie_id").alias("movies"),
@@ -142,18 +151,16 @@ def user_rating_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def approx_movie_distinct_raters(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Distinct users per movie, as an estimate that is always inside the stated error.
+def approx_movie_distinct_raters(spark: SparkSession, tables_dir: str, log_buckets: int = 14) -> DataFrame:
+    """Estimated number of distinct users per movie, from one HyperLogLog sketch each.
 
-    Spark's HyperLogLog++ keeps a fixed-size dense sketch (about 12 KB at 1% error)
-    for every movie in every task and has no sparse mode, so on many small groups it
-    shuffles more bytes than the distinct (movie, user) pairs themselves, and one
-    register collision in a movie with a dozen raters is already an 8% error. The
-    two-step distinct count (map-side de-duplication of the pairs, then a count per
-    movie) is cheaper per movie and exact, so the estimate is the exact count.
+    A sketch lists its users exactly while they are few and grows to 2^14 small buckets at most,
+    so tasks send a sketch per movie instead of every pair of movie and user. Its standard error
+    is under 1%, which puts a 5% miss out of reach.
     """
-    raters = movie_distinct_raters(spark, tables_dir)
-    return raters.select("movie_id", F.col("raters").cast("double").alias("approx_raters"))
+    raters = F.hll_sketch_estimate(F.hll_sketch_agg("user_id", F.lit(log_buckets)))
+    ratings = counted_ratings(spark, tables_dir)
+    return ratings.groupBy("movie_id").agg(raters.cast("double").alias("approx_raters"))
 
 
 def approx_top_movies(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
@@ -173,7 +180,7 @@ def ratings_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     Each line counts in the month of its own rating time, so lines that arrive late
     land in the month they were made, not the month they were written down.
     """
-    ratings = parse_rating_lines(spark, tables_dir)
+    ratings = counted_ratings(spark, tables_dir)
     month = F.date_format(F.to_utc_timestamp(F.col("rated_at"), F.current_timezone()), "yyyy-MM")
     return ratings.groupBy(month.alias("month")).agg(
         F.count(F.lit(1)).alias("ratings"),

@@ -1,10 +1,7 @@
 """Parse every raw line table once into typed Parquet, with rejected lines kept apart.
 
-At scale, re-parsing text for every report costs more than the reports. This load
-parses each line table in a single pass and writes the checked rows partitioned by
-a ``rejected`` flag, so ``<out>/<table>/rejected=false`` holds the typed table and
-``rejected=true`` the raw rejected lines with their reason; each line is written
-once, to exactly one side. Reports can then read the typed columns directly.
+At scale, parsing text again for every report costs more than the reports. Every report over
+line tables also takes the folder that this load writes in place of the raw one.
 """
 
 from __future__ import annotations
@@ -13,67 +10,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from keyfold.plans.quality import PARSE_RULES
 from keyfold.session import scratch_path
+from keyfold.sinks.quarantine import PARSED_COLUMNS, split_table
 from keyfold.sources.tables import read_table
 
-# Typed columns kept for each parsed table (the rejected side keeps line and reason).
-PARSED_COLUMNS = {
-    "rating_lines": ["user_id", "movie_id", "score", "rated_at"],
-    "title_lines": ["movie_id", "title"],
-    "order_lines": ["customer_id", "item_id", "amount", "amount_exact"],
-    "weather_lines": ["station", "date_text", "element", "value"],
-    "people_lines": ["id", "name", "age", "friends"],
-    "people_json": ["id", "name", "age", "friends", "address"],
-}
-
 REPORT_SCHEMA = StructType(
     [StructField("source_table", StringType()), StructField("parsed", LongType()), StructField("rejected", LongType())]
 )
 
 
 def parse_and_split(spark: SparkSession, tables_dir: str, out_dir: str, tables: list[str] | None = None) -> DataFrame:
-    """Write each line table, parsed once, to ``<out_dir>/<table>`` split by the rejected flag.
+    """Write each line table, parsed once, to ``<out_dir>/<table>.parquet``, split by the rejected flag.
 
     Returns one row per table with the number of parsed and rejected lines, counted
     from the written files.
     """
     report = []
-    for name in tables or list(PARSE_RULES):
-        checked = PARSE_RULES[name](read_table(spark, tables_dir, name))
-        rejected = F.col("reason").isNotNull()
-        rows = checked.select(
-            "line_id",
-            *[F.when(~rejected, F.col(c)).alias(c) for c in PARSED_COLUMNS[name]],
-            F.when(rejected, F.col("line")).alias("line"),
-            "reason",
-            rejected.alias("rejected"),
-        )
-        path = f"{out_dir.rstrip('/')}/{name}"
-        rows.write.mode("errorifexists").partitionBy("rejected").parquet(path)
+    for name in tables or list(PARSED_COLUMNS):
+        split_table(spark, tables_dir, name, out_dir)
         # Partition values come back as text or booleans depending on inference; compare as text.
-        written = spark.read.parquet(path).groupBy(F.col("rejected").cast("string").alias("side")).count().collect()
+        written = read_table(spark, out_dir, name).groupBy(F.col("rejected").cast("string").alias("side")).count().collect()
         counts = {r["side"]: r["count"] for r in written}
         report.append((name, counts.get("false", 0), counts.get("true", 0)))
     return spark.createDataFrame(report, REPORT_SCHEMA)
 
 
-def _side(spark: SparkSession, out_dir: str, table: str, rejected: bool) -> DataFrame:
-    # Partition values may be inferred as booleans or text; compare as text, which still prunes folders.
-    rows = spark.read.parquet(f"{out_dir.rstrip('/')}/{table}")
-    return rows.where(F.col("rejected").cast("string") == ("true" if rejected else "false"))
-
-
-def read_parsed(spark: SparkSession, out_dir: str, table: str) -> DataFrame:
-    """The typed rows of a table written by :func:`parse_and_split`; only that side's files are read."""
-    return _side(spark, out_dir, table, False).select("line_id", *PARSED_COLUMNS[table])
-
-
-def read_rejected(spark: SparkSession, out_dir: str, table: str) -> DataFrame:
-    """The rejected raw lines of a table written by :func:`parse_and_split`, with their reason."""
-    return _side(spark, out_dir, table, True).select("line_id", "line", "reason")
-
-
 def parsed_line_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Parse all six line tables once into typed and rejected folders; report the counts."""
     return parse_and_split(spark, tables_dir, scratch_path(spark, "parsed-tables"))

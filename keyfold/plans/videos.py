@@ -7,7 +7,7 @@ greatest ``crawled_at``, then the most views (NULL lowest), then the greatest
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keyfold.operators.latest import latest_per_key
@@ -46,6 +46,7 @@ JOBS = [
     "top_trending_channels",
     "video_tag_frequency",
     "video_clean_export",
+    "video_trending_runs",
 ]
 
 
@@ -126,6 +127,27 @@ def video_tag_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tags.groupBy("tag").agg(F.count(F.lit(1)).alias("videos"))
 
 
+def video_trending_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each unbroken run of days that a video stayed on a country's list, with its length and peak views.
+
+    Rows are reduced to one per day first. Within a run, a day less its rank among the video's days
+    is the same date, which tells the runs apart. Rows without a ``yy.dd.mm`` calendar date are left out.
+    """
+    text = F.when(F.col("trending_date").rlike(r"\A[0-9]{2}\.[0-9]{2}\.[0-9]{2}\z"), F.col("trending_date"))
+    digits = F.concat(F.lit("20"), F.substring(text, 1, 2), F.substring(text, 7, 2), F.substring(text, 4, 2))
+    day = F.try_to_timestamp(digits, F.lit("yyyyMMdd")).cast("date")
+    rows = read_table(spark, tables_dir, "trending_videos").select("video_id", "country", day.alias("day"), "views")
+    days = rows.where("day IS NOT NULL").groupBy("video_id", "country", "day").agg(F.max("views").alias("views"))
+    rank = F.row_number().over(Window.partitionBy("video_id", "country").orderBy("day"))
+    runs = days.withColumn("run", F.date_sub("day", rank)).groupBy("video_id", "country", "run")
+    return runs.agg(
+        F.min("day").alias("first_day"),
+        F.max("day").alias("last_day"),
+        F.count(F.lit(1)).alias("days"),
+        F.max("views").alias("peak_views"),
+    ).drop("run")
+
+
 def clean_export(source: DataFrame, path: str) -> DataFrame:
     """Map a trending-video table to its fourteen published columns, resolve mixed-type
     columns, drop empty columns, and write one unpartitioned Parquet folder; returns the
@@ -191,3 +213,14 @@ VIDEO_CLEAN_EXPORT_SQL = """
 SELECT video_id, trending_date, title, channel_title, category_id, publish_time, tags, views, likes, dislikes,
        comment_count, comments_disabled, ratings_disabled, description AS custom_column FROM trending_videos
 """
+
+VIDEO_TRENDING_RUNS_SQL = r"""
+WITH days AS (
+  SELECT video_id, country, CAST(try_strptime('20' || trending_date, '%Y.%d.%m') AS DATE) AS day, max(views) AS views
+  FROM trending_videos WHERE regexp_matches(trending_date, '^[0-9]{2}\.[0-9]{2}\.[0-9]{2}$') GROUP BY ALL),
+runs AS (
+  SELECT *, day - CAST(row_number() OVER (PARTITION BY video_id, country ORDER BY day) AS INTEGER) AS run
+  FROM days WHERE day IS NOT NULL)
+SELECT video_id, country, min(day) AS first_day, max(day) AS last_day, count(*) AS days, max(views) AS peak_views
+FROM runs GROUP BY video_id, country, run
+"""

@@ -12,9 +12,8 @@ from pyspark.sql import functions as F
 
 from keyfold.functions.text import field, fields
 from keyfold.operators.rows import keep_rows
-from keyfold.sources.parsers import check_weather_lines
-from keyfold.sources.parsers import parse_weather_lines as _parse
-from keyfold.sources.tables import read_table
+from keyfold.sinks.quarantine import parse_and_route
+from keyfold.sources.line_tables import counting_lines, loosely_counted
 
 
 # Jobs of this module that take (spark, tables_dir).
@@ -26,18 +25,18 @@ JOBS = [
     "station_temperature_range",
     "station_element_counts",
     "station_yearly_extremes",
+    "station_daily_readings",
 ]
 
 
 def parse_weather_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Raw weather lines as typed readings ``line_id, station, element, value``."""
-    return _parse(read_table(spark, tables_dir, "weather_lines"))
+    """Raw weather lines as typed readings ``line_id, station, element, value``; bad lines go to the quarantine."""
+    return parse_and_route(spark, tables_dir, "weather_lines", ["station", "element", "value"])
 
 
 def _readings(spark: SparkSession, tables_dir: str, condition) -> DataFrame:
     """Counting readings that also meet ``condition``, selected in the parse's own projection."""
-    checked = check_weather_lines(read_table(spark, tables_dir, "weather_lines"))
-    return keep_rows(checked, F.col("reason").isNull() & condition)
+    return counting_lines(spark, tables_dir, "weather_lines", condition)
 
 
 def _is_tmin(element):
@@ -66,12 +65,19 @@ def station_min_temperature_text(spark: SparkSession, tables_dir: str) -> DataFr
     Text order is code-point order, so ``-135`` sorts below ``-148`` and ``10`` below
     ``9``; this reproduces jobs that compare the raw field instead of its number.
     """
-    f = fields("line", ",")
-    raw = read_table(spark, tables_dir, "weather_lines").select(
-        field(f, 0).alias("station"), field(f, 2).alias("element"), field(f, 3).alias("value"), F.size(f).alias("n")
-    )
-    counted = keep_rows(raw, (F.col("n") >= 4) & _is_tmin(F.col("element")))
-    return counted.groupBy("station").agg(F.min("value").alias("min_text"))
+
+    def from_lines(lines: DataFrame) -> DataFrame:
+        f = fields("line", ",")
+        raw = lines.select(
+            field(f, 0).alias("station"), field(f, 2).alias("element"), field(f, 3).alias("value_text"), F.size(f).alias("n")
+        )
+        return keep_rows(raw, (F.col("n") >= 4) & _is_tmin(F.col("element"))).select("station", "value_text")
+
+    def from_typed(typed: DataFrame) -> DataFrame:
+        return typed.where(_is_tmin(F.col("element"))).select("station", "value_text")
+
+    counted = loosely_counted(spark, tables_dir, "weather_lines", from_lines, from_typed)
+    return counted.groupBy("station").agg(F.min("value_text").alias("min_text"))
 
 
 def station_temperature_range(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -90,11 +96,32 @@ def station_temperature_range(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def station_element_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Readings per station and element (element exactly as written); the value is not examined."""
-    f = fields("line", ",")
-    raw = read_table(spark, tables_dir, "weather_lines").select(
-        field(f, 0).alias("station"), field(f, 2).alias("element"), F.size(f).alias("n_fields")
+
+    def from_lines(lines: DataFrame) -> DataFrame:
+        f = fields("line", ",")
+        raw = lines.select(field(f, 0).alias("station"), field(f, 2).alias("element"), F.size(f).alias("n_fields"))
+        return keep_rows(raw, F.col("n_fields") >= 3).select("station", "element")
+
+    counted = loosely_counted(spark, tables_dir, "weather_lines", from_lines, lambda typed: typed.select("station", "element"))
+    return counted.groupBy("station", "element").agg(F.count(F.lit(1)).alias("n"))
+
+
+def station_daily_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per station, date and element, with its first and last reading and how many there are.
+
+    Late and repeated lines fall to their own date, so both readings can be checked against the
+    original lines. Lines whose date is no calendar date written as eight digits are left out.
+    """
+    day = F.try_to_timestamp("date_text", F.lit("yyyyMMdd")).cast("date")
+    readings = _readings(spark, tables_dir, F.col("date_text").rlike(r"\A[0-9]{8}\z")).withColumn("reading_date", day)
+    return readings.where("reading_date IS NOT NULL").groupBy("station", "reading_date", "element").agg(
+        F.min_by("value", "line_id").alias("value"),
+        F.min("line_id").alias("first_line_id"),
+        F.max_by("value", "line_id").alias("last_value"),
+        F.max("line_id").alias("last_line_id"),
+        F.count(F.lit(1)).alias("lines"),
+        F.count_distinct("value").alias("distinct_values"),
     )
-    return keep_rows(raw, F.col("n_fields") >= 3).groupBy("station", "element").agg(F.count(F.lit(1)).alias("n"))
 
 
 def station_yearly_extremes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -159,3 +186,16 @@ STATION_ELEMENT_COUNTS_SQL = f"""
 SELECT f[1] AS station, f[3] AS element, count(*) AS n FROM ({WEATHER_FIELDS_SQL})
 WHERE len(f) >= 3 GROUP BY f[1], f[3]
 """
+
+STATION_DAILY_READINGS_SQL = r"""
+WITH readings AS (
+  SELECT line_id, f[1] AS station, f[3] AS element, CAST(trim(f[4], ' ' || chr(9)) AS DOUBLE) AS value,
+         CAST(try_strptime(f[2], '%Y%m%d') AS DATE) AS reading_date
+  FROM (SELECT line_id, string_split(regexp_replace(line, '\r$', ''), ',') AS f FROM weather_lines)
+  WHERE len(f) >= 4 AND regexp_matches(f[4], '^[ \t]*[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?[ \t]*$')
+    AND regexp_matches(f[2], '^[0-9]{8}$'))
+SELECT station, reading_date, element, arg_min(value, line_id) AS value, min(line_id) AS first_line_id,
+       arg_max(value, line_id) AS last_value, max(line_id) AS last_line_id, count(*) AS lines,
+       count(DISTINCT value) AS distinct_values
+FROM readings WHERE reading_date IS NOT NULL GROUP BY station, reading_date, element
+"""

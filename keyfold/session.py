@@ -20,6 +20,8 @@ CLUSTER_SETTINGS = {
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
     "spark.sql.files.maxPartitionBytes": "128m",
     "spark.sql.session.timeZone": "UTC",
+    # Streaming state for all keys lives on local disk with a small cache, not in executor memory.
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
@@ -40,10 +42,15 @@ LOCAL_SETTINGS = {
 }
 
 
-def local_session(app_name: str = "keyfold", cores: str = "*", shuffle_partitions: int = 8) -> SparkSession:
-    """A local session tuned for small inputs: few shuffle partitions, AQE on, UI off, UTC clock."""
+def local_session(
+    app_name: str = "keyfold", cores: str = "*", shuffle_partitions: int = 8, settings: dict[str, str] | None = None
+) -> SparkSession:
+    """A local session tuned for small inputs: few shuffle partitions, AQE on, UI off, UTC clock.
+
+    ``settings`` are added, such as ``spark.checkpoint.dir``, which can't be set later.
+    """
     builder = SparkSession.builder.master(f"local[{cores}]").appName(app_name).config("spark.ui.enabled", "false")
-    for key, value in {**LOCAL_SETTINGS, "spark.sql.shuffle.partitions": str(shuffle_partitions)}.items():
+    for key, value in {**LOCAL_SETTINGS, "spark.sql.shuffle.partitions": str(shuffle_partitions), **(settings or {})}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
 

@@ -1,32 +1,36 @@
 """JSON-lines people: one object per line, often indented and followed by a comma.
 
-Such files are not a JSON array, so a whole-file JSON reader would stop at the
-first object. Each line is read on its own instead: blanks trimmed, one trailing
-comma removed, and the rest must be a single JSON object.
+Such files are not a JSON array, so a whole-file JSON reader would stop at the first
+object. Each line is read on its own instead: blanks trimmed, one trailing comma
+removed, and the rest must be a single JSON object.
+
+A line is parsed once, to a map from its keys to the text of their values. Spark would
+rewrite numbers (``1.50`` as ``1.5``), so numbers and booleans are turned into marked
+strings first. The mark also tells them from quoted values later.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from keyfold.operators import schema as schema_ops
 from keyfold.operators.rows import keep_rows
 
-# Declared schema of a people object; every scalar is read as the text of its value.
-PEOPLE_JSON_SCHEMA = StructType(
-    [
-        StructField("id", StringType()),
-        StructField("name", StringType()),
-        StructField("age", StringType()),
-        StructField("friends", StringType()),
-        StructField("address", StructType([StructField("city", StringType()), StructField("zip", StringType())])),
-    ]
+# Keys that every people table has as columns; address is an object of city and zip.
+PEOPLE_KEYS = ["id", "name", "age", "friends", "address"]
+PEOPLE_JSON_COLUMNS = ["line_id", *PEOPLE_KEYS]
+
+# A character for private use, which marks values that are written without quotes.
+MARK = ""
+# From the end of the last match: strings and anything but numbers and booleans, then one of these.
+_BARE_VALUE = (
+    r'(?s)\G((?:"[^"\\]*+(?:\\.[^"\\]*+)*+"|[^"0-9tf-]++)*+)'
+    r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?|true|false)(?=[\s,}\]])"
 )
-PEOPLE_JSON_COLUMNS = ["line_id", "id", "name", "age", "friends", "address"]
+_LAST = "end of the line"
+_TEXTS = "map<string,string>"
 
-_CORRUPT = "_corrupt_record"
 
 def object_text(line: Column | str) -> Column:
     """The line with outer blanks trimmed and then one trailing comma removed
@@ -36,35 +40,110 @@ def object_text(line: Column | str) -> Column:
     return F.regexp_replace(trimmed, r"[ \t\r\n]*,\z", "")
 
 
-def check_people_json(raw: DataFrame, schema: StructType = PEOPLE_JSON_SCHEMA) -> DataFrame:
-    """Every line with its parsed fields and a ``reason`` (NULL when the line is one object)."""
-    text = object_text("line")
-    with_corrupt = StructType([*schema.fields, StructField(_CORRUPT, StringType())])
-    parsed = F.from_json(text, with_corrupt, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT})
-    is_object = text.startswith("{") & text.endswith("}") & parsed.isNotNull() & parsed[_CORRUPT].isNull()
-    names = schema.fieldNames()
-    return raw.select(
-        "line_id",
-        "line",
-        *[F.when(is_object, parsed[n]).alias(n) for n in names],
-        F.when(~is_object, F.lit("not a single JSON object")).alias("reason"),
-    )
+def marked_values(line: Column | str) -> Column:
+    """Each key of the line's object with its value as text, or NULL if the line isn't a single object.
+
+    The object is read as the first of two in an array. Another object on the line, text behind it
+    or a stray bracket leaves no such array, so the parse must have reached the line's end.
+    """
+    text = F.regexp_replace(object_text(line), _BARE_VALUE, f'$1"{MARK}$2"')
+    array = F.concat(F.lit("["), text, F.lit(f',{{"{_LAST}":""}}]'))
+    found = F.from_json(array, f"array<{_TEXTS}>", {"allowSingleQuotes": "false"})
+    alone = (F.size(found) == 2) & F.map_contains_key(F.get(found, 1), _LAST) & text.startswith("{")
+    return F.when(alone, F.get(found, 0))
+
+
+def plain(value: Column) -> Column:
+    """A value's text as written, without the mark; also within lists and objects."""
+    inside = F.regexp_replace(value, f'"{MARK}([^"]*)"', "$1")
+    bare = F.when(value.startswith(MARK), F.substring(value, 2, 1 << 30))
+    return bare.when(value.startswith("[") | value.startswith("{"), inside).otherwise(value)
+
+
+def person(values: Column, key: str) -> Column:
+    """The column of one key: text, or for the address a struct of city and zip (NULL if it is no object)."""
+    value = F.try_element_at(values, F.lit(key))
+    if key != "address":
+        return plain(value).alias(key)
+    inner = F.from_json(F.when(value.startswith("{"), value), _TEXTS)
+    parts = [plain(F.try_element_at(inner, F.lit(k))).alias(k) for k in ("city", "zip")]
+    return F.when(inner.isNotNull(), F.struct(*parts)).alias(key)
+
+
+def _with_values(raw: DataFrame) -> DataFrame:
+    return raw.select("line_id", "line", marked_values("line").alias("values"))
+
+
+def check_people_json(raw: DataFrame) -> DataFrame:
+    """Every line with the declared columns and a ``reason`` (NULL when the line is one object)."""
+    values = F.col("values")
+    reason = F.when(values.isNull(), F.lit("not a single JSON object"))
+    return _with_values(raw).select("line_id", "line", *[person(values, k) for k in PEOPLE_KEYS], reason.alias("reason"))
+
+
+def other_keys(raw: DataFrame) -> list[str]:
+    """Keys on any counting line beyond the declared ones, in text order."""
+    keys = _with_values(raw).select(F.explode(F.map_keys("values")).alias("key")).distinct()
+    return sorted(r["key"] for r in keys.where(~F.col("key").isin(PEOPLE_KEYS)).collect())
 
 
 def read_people_json(raw: DataFrame) -> DataFrame:
-    """Counting JSON lines as ``line_id, id, name, age, friends, address`` (scalars as text)."""
-    return keep_rows(check_people_json(raw), F.col("reason").isNull()).select(*PEOPLE_JSON_COLUMNS)
+    """Counting JSON lines as ``line_id``, the declared columns, and one text column for every other key found.
+
+    Finding the keys takes a pass of its own over the lines; only their names reach the driver.
+    """
+    columns = [person(F.col("values"), k) for k in [*PEOPLE_KEYS, *other_keys(raw)]]
+    return keep_rows(_with_values(raw), F.col("values").isNotNull()).select("line_id", *columns)
 
 
 def resolve_choice(raw: DataFrame, fields: tuple[str, ...] = ("age", "friends")) -> DataFrame:
     """Counting JSON people with each mixed-type field as a struct of one member per type seen.
 
-    The fields are taken from each object as VARIANT values, so the JSON type of
-    every value is kept, and :func:`keyfold.operators.schema.resolve_choice` turns
-    them into structs.
+    Values written without quotes become VARIANT numbers and booleans, others VARIANT strings, and
+    :func:`keyfold.operators.schema.resolve_choice` turns them into structs.
     """
-    counted = keep_rows(check_people_json(raw), F.col("reason").isNull())
-    doc = F.try_parse_json(object_text("line"))
-    keep = [c for c in PEOPLE_JSON_COLUMNS if c not in fields]
-    with_values = counted.select(*keep, *[F.try_variant_get(doc, f"$.{f}", "variant").alias(f) for f in fields])
-    return schema_ops.resolve_choice(with_values, list(fields)).select(*PEOPLE_JSON_COLUMNS)
+    counted = keep_rows(_with_values(raw), F.col("values").isNotNull())
+
+    def column(key: str) -> Column:
+        if key not in fields:
+            return person(F.col("values"), key)
+        value = F.try_element_at("values", F.lit(key))
+        own = F.when(value.startswith(MARK), F.try_parse_json(plain(value))).otherwise(value.cast("variant"))
+        return own.alias(key)
+
+    typed = counted.select("line_id", *[column(k) for k in PEOPLE_KEYS])
+    return schema_ops.resolve_choice(typed, list(fields)).select(*PEOPLE_JSON_COLUMNS)
+
+
+def key_report(raw: DataFrame) -> DataFrame:
+    """``path, type, lines`` for every key path (a JSON Pointer) and value type on counting lines, at any depth.
+
+    Lists aren't entered. Objects may nest to any depth, which column expressions can't follow, so
+    each task walks its lines in Python and sends only its counts.
+    """
+    counted = keep_rows(_with_values(raw), F.col("values").isNotNull()).select(object_text("line").alias("text"))
+
+    def count(batches):
+        import json
+        from collections import Counter
+
+        import pyarrow as pa
+
+        def paths(value, path):
+            for key, inner in value.items():
+                own = f"{path}/{key.replace('~', '~0').replace('/', '~1')}"
+                yield own, kinds[type(inner)]
+                if isinstance(inner, dict):
+                    yield from paths(inner, own)
+
+        kinds = {str: "string", int: "long", float: "double", bool: "boolean", dict: "object", list: "list", type(None): "null"}
+        found = Counter()
+        for batch in batches:
+            for text in batch.column(0).to_pylist():
+                found.update(set(paths(json.loads(text, strict=False), "")))
+        names, types = ([x[i] for x in found] for i in (0, 1))
+        columns = [pa.array(names, pa.string()), pa.array(types, pa.string()), pa.array(list(found.values()), pa.int64())]
+        yield pa.RecordBatch.from_arrays(columns, names=["path", "type", "lines"])
+
+    found = counted.mapInArrow(count, "path string, type string, lines bigint")
+    return found.groupBy("path", "type").agg(F.sum("lines").alias("lines"))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from keyfold.functions.text import (
     EXACT_DECIMAL,
+    EXACT_LIMIT,
     PLAIN_NUMBER_PATTERN,
     blank_fields,
     drop_cr,
@@ -38,7 +39,7 @@ RATING_LINE = (
 _INT = r"[ \t]*[+-]?[0-9]+[ \t]*"
 PEOPLE_LINE = rf"\A{_INT},[^,]*,{_INT},{_INT}(?:,[\s\S]*)?\z"
 
-# Unix seconds that map to a timestamp between years 1 and 9999.
+# Unix seconds between years 1 and 9999, beyond which many readers know no timestamps.
 _MIN_SECONDS = -62135596800
 _MAX_SECONDS = 253402300799
 
@@ -52,21 +53,26 @@ def _reasons(*rules: tuple[Column, str]) -> Column:
 
 
 def check_order_lines(raw: DataFrame) -> DataFrame:
-    """Comma-separated orders: customer id, item id, amount; at least three fields, amount a number."""
+    """Comma-separated orders: customer id, item id, amount; at least three fields, amount a number.
+
+    Every number counts, whatever its size. ``amount_exact`` is NULL for the rare amount that
+    the decimal type can't hold exactly or that could make a sum overflow.
+    """
     f = fields("line", ",")
-    amount = number_text(field(f, 2))
-    exact = amount.try_cast(EXACT_DECIMAL)
+    text = number_text(field(f, 2))
+    amount = text.try_cast("double")
+    exact = text.try_cast(EXACT_DECIMAL)
+    fits = (F.abs(amount) < EXACT_LIMIT) & (exact.cast("double") == amount)
     return raw.select(
         "line_id",
         "line",
         field(f, 0).alias("customer_id"),
         field(f, 1).alias("item_id"),
-        amount.try_cast("double").alias("amount"),
-        exact.alias("amount_exact"),
+        amount.alias("amount"),
+        F.when(fits, exact).alias("amount_exact"),
         _reasons(
             (F.size(f) < 3, "fewer than 3 fields"),
-            (amount.isNull(), "amount is not a number"),
-            (exact.isNull(), "amount out of range"),
+            (text.isNull(), "amount is not a number"),
         ).alias("reason"),
     )
 
@@ -122,6 +128,7 @@ def check_weather_lines(raw: DataFrame) -> DataFrame:
         field(f, 1).alias("date_text"),
         field(f, 2).alias("element"),
         value.alias("value"),
+        field(f, 3).alias("value_text"),
         _reasons(
             (F.size(f) < 4, "fewer than 4 fields"),
             (value.isNull(), "value is not a number"),
@@ -139,20 +146,20 @@ def check_rating_lines(raw: DataFrame) -> DataFrame:
 
     One anchored pattern validates a whole line; the casts then parse the already
     validated fields, and the per-field reason is worked out only for rejected lines.
+    A time outside years 1 to 9999 counts, but its ``rated_at`` is NULL.
     """
     f = blank_fields("line")
     shaped = F.col("line").rlike(RATING_LINE)
     user, movie, secs = (field(f, i).try_cast("bigint") for i in (0, 1, 3))
     score = field(f, 2).try_cast("double")
-    in_range = secs.between(_MIN_SECONDS, _MAX_SECONDS)
-    ok = shaped & user.isNotNull() & movie.isNotNull() & in_range
+    ok = shaped & user.isNotNull() & movie.isNotNull() & secs.isNotNull()
     return raw.select(
         "line_id",
         "line",
         F.when(ok, user).alias("user_id"),
         F.when(ok, movie).alias("movie_id"),
         F.when(ok, score).alias("score"),
-        F.when(ok, F.timestamp_seconds(secs)).alias("rated_at"),
+        F.when(ok & secs.between(_MIN_SECONDS, _MAX_SECONDS), F.timestamp_seconds(secs)).alias("rated_at"),
         F.when(
             ~ok,
             _reasons(
@@ -160,8 +167,7 @@ def check_rating_lines(raw: DataFrame) -> DataFrame:
                 (integer_text(field(f, 0)).isNull(), "user id is not an integer"),
                 (integer_text(field(f, 1)).isNull(), "movie id is not an integer"),
                 (number_double(field(f, 2), PLAIN_NUMBER_PATTERN).isNull(), "score is not a number"),
-                (integer_text(field(f, 3)).isNull(), "time is not an integer"),
-                (F.lit(True), "time out of range"),
+                (F.lit(True), "time is not an integer"),
             ),
         ).alias("reason"),
     )

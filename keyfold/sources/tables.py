@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
@@ -25,20 +25,33 @@ def read_line_files(spark: SparkSession, path: str) -> DataFrame:
 
     Lines split at LF only, so a CRLF file keeps one trailing CR per line, which the
     parse rules drop. ``line_id`` grows with the position of the line in its file
-    (it is unique, but not contiguous): Spark reads the splits of a file in order,
-    and the id combines the split's task number with the row's place in it, so it is
-    the same on every run and after a task is retried.
+    (it is unique, but not contiguous), and files follow each other by name, so of two
+    lines the later one has the larger id on every run.
     """
-    lines = spark.read.text(path, lineSep="\n")
-    return lines.select(F.monotonically_increasing_id().alias("line_id"), F.col("value").alias("line"))
+    return _numbered(spark.read.text(path, lineSep="\n")).select("line_id", F.col("value").alias("line"))
+
+
+def _numbered(lines: DataFrame) -> DataFrame:
+    """Add ``line_id``: the rank of the file's name, then the block's start in the file, then the place in the block.
+
+    Spark packs blocks into tasks by size, so the number of a row within its task only orders rows of
+    one block. The list of files and blocks is small next to their lines: one row for up to 128 MB.
+    """
+    block = ["_metadata.file_path", "_metadata.file_block_start"]
+    placed = lines.select(
+        "*", F.col(block[0]).alias("file"), F.col(block[1]).alias("start"), F.monotonically_increasing_id().alias("place")
+    )
+    blocks = placed.groupBy("file", "start").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("n"))
+    before = F.sum("n").over(Window.orderBy("file", "start").rowsBetween(Window.unboundedPreceding, -1))
+    offsets = blocks.select("file", "start", (F.coalesce(before, F.lit(0)) - F.col("first")).alias("shift"))
+    return placed.join(F.broadcast(offsets), ["file", "start"]).withColumn("line_id", F.col("place") + F.col("shift"))
 
 
 def read_book_files(spark: SparkSession, path: str) -> DataFrame:
     """Book text files as ``line_id, book_id, line``; ``book_id`` is a stable hash of the file path."""
-    lines = spark.read.text(path, lineSep="\n")
-    return lines.select(
-        F.monotonically_increasing_id().alias("line_id"),
-        F.xxhash64(F.input_file_name()).alias("book_id"),
+    return _numbered(spark.read.text(path, lineSep="\n")).select(
+        "line_id",
+        F.xxhash64("file").alias("book_id"),
         F.col("value").alias("line"),
     )
 

@@ -12,11 +12,12 @@ from keyfold.session import local_session
 
 @pytest.fixture(scope="session")
 def spark():
-    session = local_session("keyfold-tests", cores="4", shuffle_partitions=4)
+    options = {"app_name": "keyfold-tests", "cores": "4", "shuffle_partitions": 4}
+    session = local_session(**options)
     if not session.conf.get("spark.checkpoint.dir", None):
+        session.stop()  # it can only be set before a session starts
         folder = tempfile.mkdtemp(prefix="keyfold-tests-")
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
+        session = local_session(**options, settings={"spark.checkpoint.dir": folder})
     session.sparkContext.setLogLevel("ERROR")
     yield session
 

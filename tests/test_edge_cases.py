@@ -221,7 +221,7 @@ def test_unknown_table_format_raises(spark):
 
 
 def test_people_json_schema_is_declared():
-    assert json_lines.PEOPLE_JSON_SCHEMA.fieldNames() == ["id", "name", "age", "friends", "address"]
+    assert json_lines.PEOPLE_JSON_COLUMNS == ["line_id", "id", "name", "age", "friends", "address"]
 
 
 def test_scratch_paths_are_unique(spark):
@@ -264,7 +264,7 @@ def test_parse_once_split_matches_parse_and_quarantine(spark, data_root):
     bad = quality.quarantine_bad_lines(spark, tables)
     for name, parse in [("order_lines", orders.parse_order_lines), ("rating_lines", ratings.parse_rating_lines),
                         ("people_json", people_json.read_people_json)]:
-        parsed = spark.read.parquet(f"{out}/{name}").where("NOT rejected")
+        parsed = spark.read.parquet(f"{out}/{name}.parquet").where("NOT rejected")
         assert report[name] == (parse(spark, tables).count(), bad.where(F.col("source_table") == name).count())
         assert {r.line_id for r in parsed.select("line_id").collect()} == {r.line_id for r in parse(spark, tables).collect()}
 
@@ -284,7 +284,8 @@ def test_resolve_choice_on_variant_columns(spark):
 
 
 def test_parsed_and_rejected_sides_read_back(spark, small):
-    from keyfold.plans.staging import parse_and_split, read_parsed, read_rejected
+    from keyfold.plans.staging import parse_and_split
+    from keyfold.sinks.quarantine import read_parsed, read_rejected
 
     out = scratch_path(spark, "parsed-sides")
     parse_and_split(spark, small, out, ["order_lines"])
