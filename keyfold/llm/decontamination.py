@@ -63,7 +63,7 @@ class Item:
 class ItemIndex:
     """Inverted index: for every word its score in each item and its highest one in each block of items."""
 
-    def __init__(self, items: list[tuple], threshold: float, overlap: float, width: int = 5, block: int = 8):
+    def __init__(self, items: list[tuple], threshold: float, overlap: float, width: int = 3, block: int = 8):
         found = [Item(i, words_of(text), question_words(text)) for i, text in items if words_of(text)]
         self.threshold, self.least_overlap, self.width, self.block = threshold, overlap, width, block
         texts = Counter(w for item in found for w in set(item.words))
@@ -81,7 +81,7 @@ class ItemIndex:
                 damped = n + SATURATION * (1 - LENGTH_WEIGHT + LENGTH_WEIGHT * len(item.words) / mean)
                 self.scores[self.places[word], column] = rarity * n * (SATURATION + 1) / damped
         self.scores /= np.maximum(self.scores.sum(0), 1e-9)
-        self.highest = self.scores.reshape(len(self.scores), -1, block).max(2)
+        self.highest = self.scores.reshape(len(self.scores), self.scores.shape[1] // block, block).max(2)
         self.step = max((len(x.words) for x in found), default=1)
 
     def leaks(self, text: bytes | None) -> list[tuple]:

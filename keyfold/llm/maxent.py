@@ -18,7 +18,7 @@ import zlib
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import repeat
+from itertools import accumulate, repeat
 
 import numpy as np
 import pandas as pd
@@ -104,9 +104,17 @@ class Vocabulary:
 
 
 def vocabulary(counts: DataFrame) -> Vocabulary:
-    """Read totals and the most frequent tokens from a table of counts; ties go by the token's bytes."""
+    """Read totals and the most frequent tokens from a table of counts.
+
+    A histogram of the counts gives the least count that lets at most ``SENT_TOKENS`` tokens through,
+    so only those leave the executors.
+    """
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    top = counts.orderBy(F.desc("n"), "token").limit(SENT_TOKENS).toPandas()
+    level = F.floor(F.log2("n") * 16)
+    levels = counts.groupBy(level.alias("level")).count().orderBy(F.desc("level")).collect()
+    fitting = [r["level"] for r, n in zip(levels, accumulate(r["count"] for r in levels)) if n <= SENT_TOKENS]
+    top = counts.where(level >= (fitting[-1] if fitting else 1 << 30)).toPandas()
+    top = top.sort_values(["n", "token"], ascending=[False, True], ignore_index=True)
     words = [bytes(t) for t in top["token"]]
     symbols = np.array([i if i < SINGLE else group_symbol(t) for i, t in enumerate(words)] or [0], np.uint8)
     # A group's total: its tokens' counts, one more for each of them, and one for all unseen tokens.

@@ -53,7 +53,7 @@ def fingerprints(rows: DataFrame, keep: list[str], text: str = "text", width: in
 
 
 class BKTree:
-    """Fingerprints by Hamming distance; ``add`` returns a neighbour list and inserts in one walk each."""
+    """Unsigned fingerprints; a node's children are keyed by their Hamming distance to it."""
 
     def __init__(self, radius: int):
         self.radius, self.values, self.children = radius, [], []
@@ -116,14 +116,14 @@ def links(prints: DataFrame, radius: int = 3) -> DataFrame:
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in _groups(batches):
             if len(shard) > 1:
-                a, b = (np.array(x, np.int64) for x in zip(*found)) if (found := list(shard_links(shard, radius))) else ([], [])
-                yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
+                found = np.array(list(shard_links(shard, radius)), np.uint64).reshape(-1, 2).view(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(found[:, 0]), pa.array(found[:, 1])], names=["a", "b"])
 
     return spread.repartition("k", "v").sortWithinPartitions("k", "v").mapInArrow(search, "a long, b long")
 
 
 def _groups(batches: Iterable[pa.RecordBatch]) -> Iterator[list[int]]:
-    """Fingerprints of each run of rows with the same shard; runs may go on in the next batch."""
+    """Fingerprints, unsigned, of each run of rows with the same shard; runs may go on in the next batch."""
     held, last = [], None
     for batch in batches:
         value, k, v = (c.to_numpy() for c in batch.columns)
@@ -134,7 +134,7 @@ def _groups(batches: Iterable[pa.RecordBatch]) -> Iterator[list[int]]:
                     if held:
                         yield held
                     held, last = [], (k[start], v[start])
-                held += value[start:end].tolist()
+                held += value[start:end].view(np.uint64).tolist()
     if held:
         yield held
 

@@ -120,15 +120,16 @@ def train(
     documents: DataFrame, labels: DataFrame, row_id: str = "doc_id", text: str = "text", label: str = "toxic",
     most_texts: int = 4000,
 ) -> FactorizationMachine:
-    """Fit on labelled texts, at most ``most_texts`` of either label, chosen by a hash of their id.
+    """Fit on labelled texts, about ``most_texts`` of either label at most, chosen by a hash of their id.
 
     Rows with a null id or label take no part; of several labels for one id the highest counts.
     """
     known = labels.where(f"{row_id} is not null and {label} is not null")
     known = known.groupBy(row_id).agg((F.max(label) > 0).alias("positive"))
-    by_hash = [F.xxhash64(row_id), F.col(row_id)]
-    chosen = known.where("positive").orderBy(*by_hash).limit(most_texts)
-    chosen = chosen.unionByName(known.where("not positive").orderBy(*by_hash).limit(most_texts))
+    sizes = {r["positive"]: r["count"] for r in known.groupBy("positive").count().collect()}
+    size = F.when(F.col("positive"), F.lit(sizes.get(True, 0))).otherwise(F.lit(sizes.get(False, 0)))
+    part = F.pmod(F.xxhash64(row_id), F.lit(1 << 20))
+    chosen = known.where(part * size < F.lit(most_texts << 20))
     texts = documents.select(row_id, text).join(F.broadcast(chosen), row_id)
     found = with_text_columns(texts, text, lambda: lambda x: [[terms(t) for t in x]], "terms array<int>", ["positive"])
     rows = found.toPandas()
