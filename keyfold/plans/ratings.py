@@ -8,7 +8,7 @@ of each movie id (largest ``line_id``), so a corrected title replaces an older o
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keyfold.operators.lookup import lookup
@@ -33,6 +33,7 @@ JOBS = [
     "approx_movie_distinct_raters",
     "approx_top_movies",
     "ratings_by_month",
+    "movie_recommendations",
 ]
 
 
@@ -190,6 +191,35 @@ def ratings_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def movie_recommendations(spark: SparkSession, tables_dir: str, k: int = 10, listed: int = 200) -> DataFrame:
+    """Up to ``k`` unseen movies for each user, from the genre whose movies they rate highest above the average.
+
+    Movies are ranked within their genre by mean score, drawn toward the overall mean while ratings
+    are few. A user meets only the ``listed`` best of one genre, not every movie, so the work grows
+    with the number of users. One who has seen nearly all of those gets fewer suggestions.
+    """
+    scores = counted_ratings(spark, tables_dir).groupBy("user_id", "movie_id").agg(F.avg("score").alias("score"))
+    mean = scores.agg(F.avg("score")).first()[0] or 0.0
+    current = counting_lines(spark, tables_dir, "title_lines").groupBy("movie_id").agg(
+        F.max_by(F.struct("title", "genres"), "line_id").alias("current")
+    )
+    genre = F.explode(F.array_distinct(F.transform(F.split("current.genres", ","), lambda g: F.trim(g))))
+    genres = current.select("movie_id", F.col("current.title").alias("title"), genre.alias("genre")).where("genre != ''")
+    above = F.sum(F.col("score") - mean)
+    taste = scores.join(genres.select("movie_id", "genre"), "movie_id").groupBy("user_id", "genre").agg(above.alias("above"))
+    favourite = taste.groupBy("user_id").agg(F.max_by("genre", F.struct("above", "genre")).alias("genre"))
+    drawn = (F.sum("score") + 5 * mean) / (F.count(F.lit(1)) + 5)
+    rated = scores.groupBy("movie_id").agg(drawn.alias("rating")).join(genres, "movie_id")
+    place = F.row_number().over(Window.partitionBy("genre").orderBy(F.desc("rating"), "movie_id"))
+    best = rated.withColumn("place", place).where(F.col("place") <= listed)
+    # At most ``listed`` rows for each genre, whatever the number of ratings.
+    unseen = favourite.join(F.broadcast(best), "genre").join(scores, ["user_id", "movie_id"], "left_anti")
+    rank = F.row_number().over(Window.partitionBy("user_id").orderBy("place"))
+    return unseen.withColumn("rank", rank).where(F.col("rank") <= k).select(
+        "user_id", "rank", "movie_id", "title", "genre", "rating"
+    )
+
+
 # Reference SQL (DuckDB) for the rating jobs, over ``rating_lines`` and ``title_lines``.
 RATED_MOVIES_SQL = r"""
 SELECT CAST(f[2] AS BIGINT) AS movie_id

@@ -196,6 +196,7 @@ def check_title_lines(raw: DataFrame) -> DataFrame:
         "line",
         movie.alias("movie_id"),
         field(f, 1).alias("title"),
+        field(f, 3).alias("genres"),
         _reasons(
             (F.size(f) < 2, "fewer than 2 fields"),
             (movie.isNull(), "movie id is not an integer"),

@@ -142,3 +142,16 @@ def test_sketches_stay_within_their_error(spark, medium):
     assert books.approx_distinct_words(spark, medium).first()[0] == pytest.approx(exact, rel=0.02)
     exact = dict(ratings.movie_distinct_raters(spark, medium).collect())
     assert dict(ratings.approx_movie_distinct_raters(spark, medium).collect()) == pytest.approx(exact, rel=0.05)
+
+
+def test_recommendations_are_unseen_and_of_the_favourite_genre(spark):
+    base = scratch_path(spark, "recommendations")
+    titles = ["1|A|01-Jan-2000|War", "2|B|01-Jan-2000|War,Love", "3|C|01-Jan-2000|Love", "4|D|01-Jan-2000|Love", "5|E||War"]
+    lines = ["1 1 5 9", "1 3 1 9", "2 1 4 9", "2 2 5 9", "2 5 3 9", "3 3 5 9", "3 1 1 9", "4 4 4 9", "4 4 2 9", "4 1 1 9"]
+    for name, rows in (("title_lines", titles), ("rating_lines", lines)):
+        spark.createDataFrame(list(enumerate(rows)), "line_id bigint, line string").write.parquet(f"{base}/{name}.parquet")
+    found = ratings.movie_recommendations(spark, base, k=2).orderBy("user_id", "rank").collect()
+    # User 2 likes War best and has seen all three of its movies.
+    assert [(r.user_id, r.rank, r.movie_id, r.genre) for r in found] == [
+        (1, 1, 2, "War"), (1, 2, 5, "War"), (3, 1, 2, "Love"), (3, 2, 4, "Love"), (4, 1, 2, "Love"), (4, 2, 3, "Love"),
+    ]
