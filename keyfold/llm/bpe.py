@@ -28,6 +28,8 @@ from keyfold.llm.texts import quoted, with_text_columns
 WORDS = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|\s+")
 #: The pieces that byte-level tokenizers of this kind split words into before merging.
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Bytes of text encoded and rows decoded at once.
+ENCODED_BYTES, ROWS_DECODED = 1 << 20, 500
 #: Words that a task remembers; beyond that it starts anew.
 WORDS_KEPT = 200_000
 
@@ -105,7 +107,7 @@ def encode(
     """
     with open(model_path or tokenizer_path(), encoding="utf-8") as file:
         model = spark.sparkContext.broadcast(file.read())
-    return with_text_columns(rows, text, lambda: WordTable(model.value).encode, "ids array<int>", keep)
+    return with_text_columns(rows, text, lambda: WordTable(model.value).encode, "ids array<int>", keep, ENCODED_BYTES)
 
 
 def decode(spark: SparkSession, rows: DataFrame, ids: str = "ids", model_path: str | None = None) -> DataFrame:
@@ -123,8 +125,10 @@ def decode(spark: SparkSession, rows: DataFrame, ids: str = "ids", model_path: s
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = pa.array(pieces.value, pa.large_binary())
         for batch in batches:
-            texts = pa.array(decoded(batch.column(place), table), pa.string())
-            yield pa.RecordBatch.from_arrays([*batch.columns, texts], names=schema.names)
+            for start in range(0, batch.num_rows, ROWS_DECODED):
+                part = batch.slice(start, ROWS_DECODED)
+                texts = pa.array(decoded(part.column(place), table), pa.string())
+                yield pa.RecordBatch.from_arrays([*part.columns, texts], names=schema.names)
 
     return source.mapInArrow(run, schema)
 
