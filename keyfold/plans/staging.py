@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from keyfold.session import scratch_path
-from keyfold.sinks.quarantine import PARSED_COLUMNS, split_table
+from keyfold.sinks.quarantine import PARSED_COLUMNS, split_tables
 from keyfold.sources.tables import read_table
 
 REPORT_SCHEMA = StructType(
@@ -25,9 +25,9 @@ def parse_and_split(spark: SparkSession, tables_dir: str, out_dir: str, tables:
     Returns one row per table with the number of parsed and rejected lines, counted
     from the written files.
     """
-    report = []
-    for name in tables or list(PARSED_COLUMNS):
-        split_table(spark, tables_dir, name, out_dir)
+    report, names = [], tables or list(PARSED_COLUMNS)
+    split_tables(spark, tables_dir, names, out_dir)
+    for name in names:
         # Partition values come back as text or booleans depending on inference; compare as text.
         written = read_table(spark, out_dir, name).groupBy(F.col("rejected").cast("string").alias("side")).count().collect()
         counts = {r["side"]: r["count"] for r in written}

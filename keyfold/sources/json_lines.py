@@ -82,9 +82,17 @@ def check_people_json(raw: DataFrame) -> DataFrame:
 
 
 def other_keys(raw: DataFrame) -> list[str]:
-    """Keys on any counting line beyond the declared ones, in text order."""
-    keys = _with_values(raw).select(F.explode(F.map_keys("values")).alias("key")).distinct()
-    return sorted(r["key"] for r in keys.where(~F.col("key").isin(PEOPLE_KEYS)).collect())
+    """Keys on any counting line beyond the declared ones, in text order.
+
+    A quick look at the keys of all lines mostly finds none. Only if it does are the lines parsed in full.
+    """
+
+    def others(keys: Column, lines: DataFrame) -> DataFrame:
+        return lines.select(F.explode(keys).alias("key")).where(~F.col("key").isin(PEOPLE_KEYS)).distinct()
+
+    if others(F.json_object_keys(object_text("line")), raw).isEmpty():
+        return []
+    return sorted(r["key"] for r in others(F.map_keys("values"), _with_values(raw)).collect())
 
 
 def read_people_json(raw: DataFrame) -> DataFrame:
