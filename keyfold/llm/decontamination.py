@@ -25,6 +25,9 @@ from keyfold.llm.texts import PLAIN_WORDS, keep_texts, shared, with_text_columns
 #: BM25's saturation of repeated words and its correction for length.
 SATURATION, LENGTH_WEIGHT = 1.2, 0.75
 
+#: With one word changed, up to three are in no run of three shared words; five of eight are then left.
+LEAST_ANSWER = 8
+
 LEAK_FIELDS = ["item_id", "first_word", "score", "question_overlap", "answer_overlap"]
 
 
@@ -35,11 +38,13 @@ def words_of(text: bytes | None) -> list[bytes]:
 def question_words(text: bytes) -> int:
     """How many of an item's words are its question.
 
-    That is all up to the last question mark, or else all but the last sentence, or half of a single one.
+    That is all up to the last question mark, or else half of them. An answer of fewer than
+    ``LEAST_ANSWER`` words takes in those before it, up to half of all, so that a word or two missing
+    there can't hide an item that is otherwise whole.
     """
     body = text.rstrip(b" \t\r\n.?!")
-    cut = body.rfind(b"?") + 1 or max(body.rfind(b". "), body.rfind(b".\n"), body.rfind(b"! ")) + 1
-    return len(words_of(body[:cut])) or len(words_of(text)) // 2
+    count, asked = len(words_of(text)), len(words_of(body[: body.rfind(b"?") + 1]))
+    return min(asked, count - min(LEAST_ANSWER, -(-count // 2))) or count // 2
 
 
 @dataclass

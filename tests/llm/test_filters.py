@@ -124,6 +124,20 @@ def test_benchmark_items_in_texts(spark):
     assert decontamination.without_leaks(spark, rows.limit(0), items).count() == 0
 
 
+@pytest.mark.parametrize("item", [
+    "The slow and muddy Alder river runs through the old town of Norwick and turns three mills. It floods yearly.",
+    "Which slow and muddy river runs through the old town of Norwick and turns its three mills? The Alder.",
+])
+def test_items_with_a_word_or_two_missing_or_changed_are_found(item):
+    index, words = decontamination.ItemIndex([(1, item.encode())], 0.6, 0.6), item.split()
+    shortened = [words[:-1], words[:-2], words[1:], words[2:]]
+    changed = [[*words[:i], "other", *words[i + 1 :]] for i in range(len(words))]
+    for left in shortened + changed:
+        assert index.leaks(" ".join(["before", *left, "after"]).encode()), left
+    for half in (words[: len(words) // 2], words[len(words) // 2 :]):
+        assert not index.leaks(" ".join(half).encode())
+
+
 def test_planted_items_are_found_and_clean_documents_left_alone(spark, medium):
     rows, items = documents(spark, medium), spark.read.parquet(os.path.join(medium, "benchmark.parquet"))
     texts = [(r.item_id, r.text) for r in items.collect()]
