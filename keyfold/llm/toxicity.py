@@ -20,6 +20,8 @@ from keyfold.llm.texts import PLAIN_WORDS, shared, with_text_columns
 BUCKETS = 1 << 22
 #: Bytes of the beginnings that count as terms; a marker keeps them apart from whole words.
 STEM = 5
+#: Training texts are dealt into so many batches, each good for one step of a pass.
+BATCHES = 8
 
 
 def terms(text: bytes | None, buckets: int = BUCKETS) -> np.ndarray:
@@ -60,7 +62,7 @@ def _flatten(rows: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
 
 def _sums(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """Sum of each row's values; rows may be empty."""
-    total = np.zeros((len(starts) - 1, *values.shape[1:]))
+    total = np.zeros((len(starts) - 1, *values.shape[1:]), values.dtype)
     full = np.flatnonzero(np.diff(starts))
     if len(full):
         total[full] = np.add.reduceat(values, starts[full], axis=0)
@@ -68,52 +70,62 @@ def _sums(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
 
 
 def fit(
-    rows: list[np.ndarray], labels: np.ndarray, factors: int = 4, steps: int = 80, rate: float = 0.1,
-    decay: float = 1e-4, least_evidence: float = 5.0,
+    rows: list[np.ndarray], labels: np.ndarray, factors: int = 4, passes: int = 40, rate: float = 0.03,
+    decay: float = 1.5, least_texts: int = 5,
 ) -> FactorizationMachine:
     """Minimise the log loss with Adam, both labels weighing the same in total.
 
-    Only terms whose share of texts differs between the labels by ``least_evidence`` standard
-    errors are learned; the countless other words would drown them in noise. With one label only, or no rows, every score leans to that label or is even.
+    Every term of at least ``least_texts`` texts takes part, whether or not it tells the labels apart
+    by itself. Each step also moves weights and vectors toward zero, by ``decay`` times the noise in
+    the term's slope, so terms that only fit noise end at zero and are dropped. With one label only,
+    or no rows, every score leans to that label or is even.
     """
-    labels = np.asarray(labels, float)
-    known = _telling_terms(rows, labels, least_evidence)
-    flat, starts = _flatten([_places(known, r) for r in rows])
-    owner = np.repeat(np.arange(len(rows)), np.diff(starts))
+    labels = np.asarray(labels, np.float32)
+    ids, texts = np.unique(np.concatenate([*rows, np.empty(0, np.int32)]), return_counts=True)
+    known = ids[texts >= least_texts]
     share = np.clip(labels.mean() if len(labels) else 0.5, 1e-3, 1 - 1e-3)
-    weigh = np.where(labels > 0, 0.5 / share, 0.5 / (1 - share)) / max(1, len(labels))
-    table = np.zeros((len(known) + 1, factors + 1))  # the last row's weight is the bias
-    table[:-1, 1:] = np.random.default_rng(7).normal(0, 0.01, (len(known), factors))
-    first, second = np.zeros_like(table), np.zeros_like(table)
+    table = np.zeros((len(known) + 1, factors + 1), np.float32)  # the last row's weight is the bias
     if 0 < labels.sum() < len(labels):
+        weigh = np.where(labels > 0, 0.5 / share, 0.5 / (1 - share)).astype(np.float32)
+        random = np.random.default_rng(7)
+        chosen = [p for p in np.array_split(random.permutation(len(rows)), BATCHES) if len(p)]
+        batches = [(p, *_by_text_and_term([_places(known, rows[i]) for i in p])) for p in chosen]
+        noise = np.zeros((len(known), 1), np.float32)
+        for p, _, _, owner, starts, own in batches:
+            noise[own, 0] += _sums(weigh[p][owner] ** 2, starts)
+        noise = np.sqrt(noise) / 2 / len(labels)
+        table[:-1, 1:] = random.normal(0, 0.05, (len(known), factors))
+        first, second = np.zeros_like(table), np.zeros_like(table)
+        steps = passes * len(batches)
         for step in range(1, steps + 1):
+            p, flat, ends, owner, starts, own = batches[step % len(batches)]
             model = FactorizationMachine(known, table[:-1, 0], table[:-1, 1:], table[-1, 0])
-            error = (1 / (1 + np.exp(-model._margins(flat, starts))) - labels) * weigh
-            own, vectors = error[owner], model.vectors[flat]
-            around = _sums(vectors, starts)[owner] - vectors
+            error = (1 / (1 + np.exp(-model._margins(flat, ends))) - labels[p]) * weigh[p] / len(p)
+            around = _sums(model.vectors[flat], ends)
+            slopes = _sums((error[:, None] * np.column_stack([np.ones(len(p)), around])).astype(np.float32)[owner], starts)
+            slopes[:, 1:] -= model.vectors[own] * slopes[:, :1]
             slope = np.zeros_like(table)
-            slope[:-1, 0] = np.bincount(flat, own, len(known))
-            for k in range(factors):
-                slope[:-1, k + 1] = np.bincount(flat, own * around[:, k], len(known))
-            slope[-1, 0] = error.sum()
-            slope += decay * table / max(1, len(known)) ** 0.5
+            slope[own], slope[-1, 0] = slopes, error.sum()
             first, second = 0.9 * first + 0.1 * slope, 0.99 * second + 0.01 * slope**2
-            table -= rate * first / (1 - 0.9**step) / (np.sqrt(second / (1 - 0.99**step)) + 1e-6)
+            pace = rate * (1 - step / (steps + 1)) / (np.sqrt(second / (1 - 0.99**step)) + 1e-6)
+            table -= pace * first / (1 - 0.9**step)
+            # Vectors grow out of each other, so they are given a quarter of the steps to form.
+            toward = decay * noise * pace[:-1]
+            toward[:, 1:] *= min(1, 4 * step / steps)
+            table[:-1] -= np.clip(table[:-1], -toward, toward)
     elif len(labels):
         table[-1, 0] = np.log(share / (1 - share))
-    return FactorizationMachine(
-        known, table[:-1, 0].astype(np.float32), table[:-1, 1:].astype(np.float32), float(table[-1, 0])
-    )
-
-
-def _telling_terms(rows: list[np.ndarray], labels: np.ndarray, least_evidence: float) -> np.ndarray:
-    ids, places = np.unique(np.concatenate([*rows, np.empty(0, np.int32)]), return_inverse=True)
-    owner = np.repeat(np.arange(len(rows)), [len(r) for r in rows])
-    ones, count = max(1, labels.sum()), max(1, len(labels) - labels.sum())
-    with_one = np.bincount(places, labels[owner], len(ids))
-    share = (np.bincount(places, minlength=len(ids)) + 1) / (ones + count + 2)
-    gap = with_one / ones - np.bincount(places, 1 - labels[owner], len(ids)) / count
-    return ids[np.abs(gap) >= least_evidence * np.sqrt(share * (1 - share) * (1 / ones + 1 / count))]
+    left = np.flatnonzero(table[:-1].any(1))
+    return FactorizationMachine(known[left], table[left, 0], table[left, 1:], float(table[-1, 0]))
+
+
+def _by_text_and_term(rows: list[np.ndarray]) -> tuple:
+    """All terms with the texts' edges, then by term: the texts that hold it, the terms' edges and the terms."""
+    flat, ends = _flatten(rows)
+    order = np.argsort(flat, kind="stable")
+    own, starts = np.unique(flat[order], return_index=True)
+    owner = np.repeat(np.arange(len(rows)), np.diff(ends))[order]
+    return flat.astype(np.int32), ends, owner.astype(np.int32), np.append(starts, len(flat)), own
 
 
 def train(

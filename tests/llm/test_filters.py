@@ -58,10 +58,30 @@ def test_pairs_of_terms_can_outweigh_single_ones():
     # Neither word alone is toxic, both together are.
     rows = [toxicity.terms(t) for t in [b"insult", b"group", b"insult group", b"plain"] * 50]
     labels = np.array([0, 0, 1, 0] * 50)
-    model = toxicity.fit(rows, labels, steps=400, least_evidence=1.0)
+    model = toxicity.fit(rows, labels)
     assert ((model.scores(rows) >= 0.5) == labels).all()
 
 
+def test_pairs_of_terms_without_an_effect_alone_are_learned():
+    # Either term is in half of the texts of both labels; only together they are toxic. Other words are noise.
+    def sample(seed):
+        noise = np.random.default_rng(seed).integers(0, 3000, (2000, 30))
+        ends = ["insult group", "slur", "insult", "group"] * 500
+        return [toxicity.terms(" ".join([*(f"w{n}" for n in own), end]).encode()) for own, end in zip(noise, ends)]
+
+    labels = np.array([1, 1, 0, 0] * 500)
+    model = toxicity.fit(sample(1), labels)
+    assert ((model.scores(sample(2)) >= 0.5) == labels).mean() > 0.98
+
+
+def test_rare_terms_of_one_label_count():
+    # A tenth of the toxic texts holds the rare term and no other that is toxic.
+    texts = [b"plain words", b"plain words insult"] * 90 + [b"plain words", b"plain words slur"] * 10
+    model = toxicity.fit([toxicity.terms(t) for t in texts], np.array([0, 1] * 100))
+    clean, toxic = model.scores([toxicity.terms(t) for t in texts[-2:]])
+    assert clean < 0.5 < toxic
+
+
 def test_toxicity_on_held_out_and_odd_texts(spark, data_root):
     folder = os.path.join(data_root, "sf0.1")
     rows, labels = documents(spark, folder), spark.read.parquet(os.path.join(folder, "labels.parquet"))
