@@ -195,8 +195,9 @@ def movie_recommendations(spark: SparkSession, tables_dir: str, k: int = 10, lis
     """Up to ``k`` unseen movies for each user, from the genre whose movies they rate highest above the average.
 
     Movies are ranked within their genre by mean score, drawn toward the overall mean while ratings
-    are few. A user meets only the ``listed`` best of one genre, not every movie, so the work grows
-    with the number of users. One who has seen nearly all of those gets fewer suggestions.
+    are few. Of a genre in which a user has seen n movies, the ``n + k`` best hold ``k`` unseen ones, or
+    the genre ends before; so a user meets no more than these, and the work grows with the number
+    of ratings and users. Only the ``listed`` best of each genre, which all users share, are broadcast.
     """
     scores = counted_ratings(spark, tables_dir).groupBy("user_id", "movie_id").agg(F.avg("score").alias("score"))
     mean = scores.agg(F.avg("score")).first()[0] or 0.0
@@ -206,14 +207,21 @@ def movie_recommendations(spark: SparkSession, tables_dir: str, k: int = 10, lis
     genre = F.explode(F.array_distinct(F.transform(F.split("current.genres", ","), lambda g: F.trim(g))))
     genres = current.select("movie_id", F.col("current.title").alias("title"), genre.alias("genre")).where("genre != ''")
     above = F.sum(F.col("score") - mean)
-    taste = scores.join(genres.select("movie_id", "genre"), "movie_id").groupBy("user_id", "genre").agg(above.alias("above"))
-    favourite = taste.groupBy("user_id").agg(F.max_by("genre", F.struct("above", "genre")).alias("genre"))
+    reach = (F.count(F.lit(1)) + k).cast("int")
+    taste = scores.join(genres.select("movie_id", "genre"), "movie_id").groupBy("user_id", "genre").agg(
+        above.alias("above"), reach.alias("reach")
+    )
+    best = taste.groupBy("user_id").agg(F.max(F.struct("above", "genre", "reach")).alias("best"))
+    favourite = best.select("user_id", "best.genre", "best.reach")
     drawn = (F.sum("score") + 5 * mean) / (F.count(F.lit(1)) + 5)
     rated = scores.groupBy("movie_id").agg(drawn.alias("rating")).join(genres, "movie_id")
     place = F.row_number().over(Window.partitionBy("genre").orderBy(F.desc("rating"), "movie_id"))
-    best = rated.withColumn("place", place).where(F.col("place") <= listed)
+    ranked = rated.withColumn("place", place)
     # At most ``listed`` rows for each genre, whatever the number of ratings.
-    unseen = favourite.join(F.broadcast(best), "genre").join(scores, ["user_id", "movie_id"], "left_anti")
+    first = favourite.join(F.broadcast(ranked.where(F.col("place") <= listed)), "genre").where("place <= reach")
+    places = F.explode(F.sequence(F.lit(listed + 1), "reach")).alias("place")
+    further = favourite.where(F.col("reach") > listed).select("*", places).join(ranked, ["genre", "place"])
+    unseen = first.unionByName(further).join(scores, ["user_id", "movie_id"], "left_anti")
     rank = F.row_number().over(Window.partitionBy("user_id").orderBy("place"))
     return unseen.withColumn("rank", rank).where(F.col("rank") <= k).select(
         "user_id", "rank", "movie_id", "title", "genre", "rating"

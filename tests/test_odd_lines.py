@@ -155,3 +155,15 @@ def test_recommendations_are_unseen_and_of_the_favourite_genre(spark):
     assert [(r.user_id, r.rank, r.movie_id, r.genre) for r in found] == [
         (1, 1, 2, "War"), (1, 2, 5, "War"), (3, 1, 2, "Love"), (3, 2, 4, "Love"), (4, 1, 2, "Love"), (4, 2, 3, "Love"),
     ]
+
+
+def test_recommendations_for_a_user_who_has_seen_the_best_of_a_genre(spark):
+    base = scratch_path(spark, "recommendations")
+    titles = [f"{i}|M{i}|01-Jan-2000|War" for i in range(1, 231)]
+    lines = [f"1 {i} 5 9" for i in range(1, 206)] + [f"2 {i} 1 9" for i in range(206, 231)] + [f"3 {i} 5 9" for i in range(1, 226)]
+    for name, rows in (("title_lines", titles), ("rating_lines", lines)):
+        spark.createDataFrame(list(enumerate(rows)), "line_id bigint, line string").write.parquet(f"{base}/{name}.parquet")
+    found = {}
+    for r in ratings.movie_recommendations(spark, base).orderBy("user_id", "rank").collect():
+        found.setdefault(r.user_id, []).append(r.movie_id)
+    assert found == {1: [*range(206, 216)], 2: [*range(1, 11)], 3: [*range(226, 231)]}
