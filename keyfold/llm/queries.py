@@ -5,7 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyfold.llm import bpe, decontamination, language, licenses, maxent, simhash, toxicity, urls, vectors, wordpiece
+from keyfold.llm import (
+    bpe,
+    decontamination,
+    language,
+    licenses,
+    maxent,
+    packing,
+    simhash,
+    term_scan,
+    toxicity,
+    urls,
+    vectors,
+    word_bpe,
+    wordpiece,
+)
 from keyfold.llm.texts import remainder
 from keyfold.sources.tables import read_table
 
@@ -111,3 +125,18 @@ def bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2(F.array_join("ids", ",").cast("binary"), 256).alias("ids_sha256"),
         F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
     )
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The place of every document's tokens in training sequences of 4096, with a checksum of each piece's ids."""
+    tokens = word_bpe.encode(spark, read_table(spark, tables_dir, "documents"), ["doc_id"], end=1)
+    pieces = packing.pack(spark, tokens, 4096)
+    return packing.with_checksums(pieces).select(
+        "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", F.col("offset").cast("long").alias("offset")
+    )
+
+
+def texts_for_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twenty documents that match each benchmark item's words best."""
+    documents, items = read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark")
+    return term_scan.best_texts(spark, documents, items, k=20)
