@@ -16,12 +16,13 @@ from keyfold.plans import (
     quality,
     ratings,
     roundtrip,
+    similar,
     staging,
     videos,
     weather,
 )
 
-_MODULES = [orders, people, weather, ratings, books, people_json, quality, videos, accounts, roundtrip, ingest, staging]
+_MODULES = [orders, people, weather, ratings, similar, books, people_json, quality, videos, accounts, roundtrip, ingest, staging]
 
 
 def batch_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

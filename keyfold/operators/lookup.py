@@ -1,7 +1,7 @@
 """Many-to-one lookups of attributes in a dimension table.
 
-The dimension is first reduced to one row per key (the latest by an order column,
-through ``max_by``, a partial aggregate), so the join can never multiply fact rows;
+The dimension is first reduced to one row per key by a partial aggregate (the latest by an
+order column, or the only one), so the join can never multiply fact rows;
 a match marker tells found keys from missing ones, and a missing key either
 yields NULL attributes or fails the job.
 """
@@ -20,6 +20,14 @@ def latest_per_key(dim: DataFrame, key: str, values: list[str], order_by: str) -
     return dim.groupBy(key).agg(best).select(key, *[F.col("_best")[v].alias(v) for v in values])
 
 
+def only_row_per_key(dim: DataFrame, key: str, values: list[str]) -> DataFrame:
+    """One dimension row per key; the job fails if a key has several. NULL keys, which nothing finds, are left out."""
+    several = F.raise_error(F.concat(F.lit("several dimension rows for key "), F.first(F.col(key).cast("string"))))
+    only = F.when(F.count(F.lit(1)) > 1, several).otherwise(F.first(F.struct(*values)))
+    rows = dim.where(F.col(key).isNotNull()).groupBy(key).agg(only.alias("_only"))
+    return rows.select(key, *[F.col("_only")[v].alias(v) for v in values])
+
+
 def lookup(
     facts: DataFrame,
     dim: DataFrame,
@@ -33,7 +41,7 @@ def lookup(
     """Facts with ``values`` looked up in ``dim`` by ``key``.
 
     ``order_by`` picks the current row among repeated dimension keys (the greatest
-    wins); without it the keys must already be unique. ``on_missing`` is ``"null"``
+    wins); without it a repeated key fails the job. ``on_missing`` is ``"null"``
     (missing keys get NULL values) or ``"error"`` (the job fails on the first
     missing key). ``match_col`` adds a boolean column telling whether the key was
     found. ``broadcast_dim`` is for dimensions of a proven small size only; by
@@ -41,7 +49,7 @@ def lookup(
     """
     if on_missing not in ("null", "error"):
         raise ValueError("on_missing must be 'null' or 'error'")
-    reduced = latest_per_key(dim, key, values, order_by) if order_by else dim.select(key, *values)
+    reduced = latest_per_key(dim, key, values, order_by) if order_by else only_row_per_key(dim, key, values)
     side = reduced.withColumn(_MATCH, F.lit(True))
     if broadcast_dim:
         side = F.broadcast(side)

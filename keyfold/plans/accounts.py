@@ -7,10 +7,11 @@ in text order; exact repeated rows count once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keyfold.operators.latest import latest_per_key
+from keyfold.operators.neighbours import with_neighbour
 from keyfold.operators.schema import conform, drop_null_fields
 from keyfold.operators.sharding import md5_shard
 from keyfold.sources.tables import read_table
@@ -33,6 +34,7 @@ JOBS = [
     "payments_latest_state",
     "payments_by_account",
     "payments_status_history",
+    "payment_status_durations",
     "account_hash_shard",
     "account_shard_sizes",
     "conform_to_declared_schema",
@@ -72,19 +74,54 @@ def payments_status_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     A row is a change if its status differs from the one before it by ``updated_at``, then by
     status. Repeated rows are dropped before the payments are put in order.
     """
-    steps = read_table(spark, tables_dir, "src_payments").select("payment_id", "updated_at", "status").distinct()
-    in_order = Window.partitionBy("payment_id").orderBy("updated_at", "status")
-    before = steps.withColumn("previous_status", F.lag("status").over(in_order))
+    changes = status_changes(read_table(spark, tables_dir, "src_payments"))
+    in_order = Window.partitionBy("payment_id", "month").orderBy("changed_at", "status")
+    earlier = Window.partitionBy("payment_id").orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
+    months = changes.groupBy("payment_id", "month").agg(F.count(F.lit(1)).alias("n"))
+    months = months.select("payment_id", "month", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
+    numbered = changes.withColumn("number", F.row_number().over(in_order)).join(months, ["payment_id", "month"])
+    return numbered.select(
+        "payment_id", (F.col("number") + F.col("before")).alias("change_no"), "status", "previous_status", "changed_at"
+    )
+
+
+def status_changes(steps: DataFrame) -> DataFrame:
+    """``payment_id, month, status, previous_status, changed_at`` of every status change.
+
+    ``steps`` holds ``payment_id, updated_at, status`` in any order and number. A payment is put in order
+    month by month, so one that holds a large share of all rows isn't a single task.
+    """
+    distinct = steps.select("payment_id", "updated_at", "status", F.trunc("updated_at", "month").alias("month")).distinct()
+    before = with_neighbour(distinct, "payment_id", "month", ["updated_at", "status"], "status", "previous_status")
     changes = before.where(~F.col("status").eqNullSafe(F.col("previous_status")))
-    return changes.select(
-        "payment_id",
-        F.row_number().over(in_order).cast("bigint").alias("change_no"),
-        "status",
-        "previous_status",
-        F.col("updated_at").alias("changed_at"),
+    return changes.select("payment_id", "month", "status", "previous_status", F.col("updated_at").alias("changed_at"))
+
+
+def microseconds(length: Column) -> Column:
+    """The length of an interval between two times."""
+    days, hours, minutes, seconds = (F.extract(F.lit(p), length) for p in ("DAY", "HOUR", "MINUTE", "SECOND"))
+    return ((days.cast("bigint") * 24 + hours) * 60 + minutes) * 60_000_000 + (seconds * 1_000_000).cast("bigint")
+
+
+def status_durations(steps: DataFrame) -> DataFrame:
+    """Per payment and status that it changed to: ``entries``, ``micros`` spent in it and whether it ``is_current``.
+
+    A stay lasts from its change to the next one; the last stay is open and adds no time yet.
+    """
+    changes = status_changes(steps)
+    stays = with_neighbour(changes, "payment_id", "month", ["changed_at", "status"], "changed_at", "ended_at", after=True)
+    return stays.groupBy("payment_id", "status").agg(
+        F.count(F.lit(1)).alias("entries"),
+        F.coalesce(F.sum(microseconds(F.col("ended_at") - F.col("changed_at"))), F.lit(0)).cast("bigint").alias("micros"),
+        F.max(F.col("ended_at").isNull()).alias("is_current"),
     )
 
 
+def payment_status_durations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often each payment was in each status, and for how long."""
+    return status_durations(read_table(spark, tables_dir, "src_payments"))
+
+
 def payments_by_account(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per account in the payments: name, number of payments, and the amount now settled.
 
@@ -186,3 +223,11 @@ SELECT payment_id, row_number() OVER (PARTITION BY payment_id ORDER BY updated_a
        previous_status, updated_at AS changed_at
 FROM before WHERE status IS DISTINCT FROM previous_status
 """
+
+PAYMENT_STATUS_DURATIONS_SQL = f"""
+WITH stays AS (SELECT *, lead(changed_at) OVER (PARTITION BY payment_id ORDER BY change_no) AS ended_at
+               FROM ({PAYMENTS_STATUS_HISTORY_SQL}))
+SELECT payment_id, status, count(*) AS entries, CAST(coalesce(sum(date_diff('microsecond', changed_at, ended_at)), 0) AS BIGINT) AS micros,
+       bool_or(ended_at IS NULL) AS is_current
+FROM stays GROUP BY payment_id, status
+"""

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from keyfold.operators.latest import latest_per_key
 from keyfold.operators.ranking import top_k
-from keyfold.operators.schema import apply_mapping, drop_null_fields, resolve_choice
+from keyfold.operators.schema import apply_mapping, drop_null_fields, resolve_choice, union_deliveries
 from keyfold.session import scratch_path
 from keyfold.sources.catalog import create_database, read_catalog_table, register_table
 from keyfold.sources.tables import read_table
@@ -159,6 +159,18 @@ def clean_export(source: DataFrame, path: str) -> DataFrame:
     return source.sparkSession.read.parquet(path)
 
 
+def mixed_type_export(deliveries: list[DataFrame], path: str) -> DataFrame:
+    """Export deliveries of the trending-video table that disagree on column types as one Parquet folder.
+
+    The fourteen published columns are written; a column whose values came in several types becomes a
+    struct with one member per type. Returns the folder read back.
+    """
+    renamed = {source: target for source, _, target, _ in VIDEO_EXPORT_MAPPING}
+    published = [d.select(*[F.col(s).alias(t) for s, t in renamed.items()]) for d in deliveries]
+    union_deliveries(published).write.mode("errorifexists").parquet(path)
+    return deliveries[0].sparkSession.read.parquet(path)
+
+
 def video_clean_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Export the trending-video catalog table as a cleaned Parquet folder."""
     base = scratch_path(spark, "video-export")

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyfold.functions.text import field, fields
+from keyfold.operators.asof import latest_before
 from keyfold.operators.rows import keep_rows
 from keyfold.sinks.quarantine import parse_and_route
 from keyfold.sources.line_tables import counting_lines, loosely_counted
@@ -26,6 +27,7 @@ JOBS = [
     "station_element_counts",
     "station_yearly_extremes",
     "station_daily_readings",
+    "station_highs_after_lows",
 ]
 
 
@@ -124,6 +126,20 @@ def station_daily_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def station_highs_after_lows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each station's daily high with the latest low of an earlier day, however long ago, and the rise between them."""
+    is_min, is_max = _is_tmin(F.col("element")), _is_tmax(F.col("element"))
+    day = F.try_to_timestamp("date_text", F.lit("yyyyMMdd")).cast("date")
+    readings = _readings(spark, tables_dir, F.col("date_text").rlike(r"\A[0-9]{8}\z") & (is_min | is_max))
+    days = readings.withColumn("reading_date", day).where("reading_date IS NOT NULL").groupBy("station", "reading_date").agg(
+        F.max(F.when(is_max, F.col("value"))).alias("high"), F.min(F.when(is_min, F.col("value"))).alias("low")
+    )
+    highs = days.where("high IS NOT NULL").select("station", "reading_date", "high")
+    lows = days.where("low IS NOT NULL").select("station", "reading_date", "low")
+    found = latest_before(highs, lows, "station", "reading_date", ["low"], "low_date")
+    return found.withColumn("rise", F.col("high") - F.col("low"))
+
+
 def station_yearly_extremes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per station and calendar year: lowest TMIN, highest TMAX and the number of such readings.
 
@@ -199,3 +215,14 @@ SELECT station, reading_date, element, arg_min(value, line_id) AS value, min(lin
        count(DISTINCT value) AS distinct_values
 FROM readings WHERE reading_date IS NOT NULL GROUP BY station, reading_date, element
 """
+
+STATION_HIGHS_AFTER_LOWS_SQL = f"""
+WITH days AS (SELECT * FROM ({PARSED_WEATHER_SQL.strip()}) WHERE regexp_matches(date_text, '^[0-9]{{8}}$')),
+     dated AS (SELECT *, CAST(try_strptime(date_text, '%Y%m%d') AS DATE) AS reading_date FROM days),
+     highs AS (SELECT station, reading_date, max(value) AS high FROM dated
+               WHERE contains(element, 'TMAX') AND reading_date IS NOT NULL GROUP BY ALL),
+     lows AS (SELECT station, reading_date AS low_date, min(value) AS low FROM dated
+              WHERE element = 'TMIN' AND reading_date IS NOT NULL GROUP BY ALL)
+SELECT h.station, reading_date, high, low_date, low, high - low AS rise
+FROM highs h ASOF LEFT JOIN lows l ON h.station = l.station AND h.reading_date > l.low_date
+"""

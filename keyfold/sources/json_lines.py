@@ -75,10 +75,11 @@ def _with_values(raw: DataFrame) -> DataFrame:
 
 
 def check_people_json(raw: DataFrame) -> DataFrame:
-    """Every line with the declared columns and a ``reason`` (NULL when the line is one object)."""
+    """Every line with the declared columns, the ``object``'s text and a ``reason`` (NULL when the line is one object)."""
     values = F.col("values")
     reason = F.when(values.isNull(), F.lit("not a single JSON object"))
-    return _with_values(raw).select("line_id", "line", *[person(values, k) for k in PEOPLE_KEYS], reason.alias("reason"))
+    found = F.when(values.isNotNull(), object_text("line")).alias("object")
+    return _with_values(raw).select("line_id", "line", *[person(values, k) for k in PEOPLE_KEYS], found, reason.alias("reason"))
 
 
 def other_keys(raw: DataFrame) -> list[str]:
@@ -95,32 +96,59 @@ def other_keys(raw: DataFrame) -> list[str]:
     return sorted(r["key"] for r in others(F.map_keys("values"), _with_values(raw)).collect())
 
 
+def column_names(others: list[str]) -> dict[str, str]:
+    """A column name for every key: its own, with underscores added if another column has it in any case."""
+    names, taken = {k: k for k in PEOPLE_KEYS}, {c.lower() for c in PEOPLE_JSON_COLUMNS}
+    for key in others:
+        name = key
+        while name.lower() in taken:
+            name += "_"
+        taken.add(name.lower())
+        names[key] = name
+    return names
+
+
+def mixed_fields(raw: DataFrame) -> list[str]:
+    """Keys whose values are of more than one type (whole number, fraction, text, boolean) on the counting lines."""
+    counted = keep_rows(_with_values(raw), F.col("values").isNotNull())
+    values = counted.select(F.explode("values").alias("key", "value")).where("value IS NOT NULL")
+    kinds = values.select("key", schema_ops.value_kind(as_variant(F.col("value"))).alias("kind")).distinct()
+    return sorted(r["key"] for r in kinds.groupBy("key").count().where("count > 1").collect())
+
+
+def as_variant(value: Column) -> Column:
+    """A value written without quotes as a VARIANT number or boolean, any other as a VARIANT string."""
+    return F.when(value.startswith(MARK), F.try_parse_json(plain(value))).otherwise(value.cast("variant"))
+
+
 def read_people_json(raw: DataFrame) -> DataFrame:
     """Counting JSON lines as ``line_id``, the declared columns, and one text column for every other key found.
 
     Finding the keys takes a pass of its own over the lines; only their names reach the driver.
     """
-    columns = [person(F.col("values"), k) for k in [*PEOPLE_KEYS, *other_keys(raw)]]
+    columns = [person(F.col("values"), k).alias(name) for k, name in column_names(other_keys(raw)).items()]
     return keep_rows(_with_values(raw), F.col("values").isNotNull()).select("line_id", *columns)
 
 
-def resolve_choice(raw: DataFrame, fields: tuple[str, ...] = ("age", "friends")) -> DataFrame:
+def resolve_choice(raw: DataFrame, fields: tuple[str, ...] | None = ("age", "friends")) -> DataFrame:
     """Counting JSON people with each mixed-type field as a struct of one member per type seen.
 
     Values written without quotes become VARIANT numbers and booleans, others VARIANT strings, and
-    :func:`keyfold.operators.schema.resolve_choice` turns them into structs.
+    :func:`keyfold.operators.schema.resolve_choice` turns them into structs. With ``fields`` None
+    the mixed fields are found in the data, new keys included, and every key has a column.
     """
+    names = {k: k for k in PEOPLE_KEYS}
+    if fields is None:
+        fields, names = tuple(mixed_fields(raw)), column_names(other_keys(raw))
     counted = keep_rows(_with_values(raw), F.col("values").isNotNull())
 
     def column(key: str) -> Column:
         if key not in fields:
             return person(F.col("values"), key)
-        value = F.try_element_at("values", F.lit(key))
-        own = F.when(value.startswith(MARK), F.try_parse_json(plain(value))).otherwise(value.cast("variant"))
-        return own.alias(key)
+        return as_variant(F.try_element_at("values", F.lit(key)))
 
-    typed = counted.select("line_id", *[column(k) for k in PEOPLE_KEYS])
-    return schema_ops.resolve_choice(typed, list(fields)).select(*PEOPLE_JSON_COLUMNS)
+    typed = counted.select("line_id", *[column(k).alias(name) for k, name in names.items()])
+    return schema_ops.resolve_choice(typed, [names[k] for k in fields])
 
 
 def key_report(raw: DataFrame) -> DataFrame:
