@@ -50,7 +50,9 @@ LETTER = re.compile(r"[^\W\d_]")
 
 
 def has_letters(text: bytes | None) -> bool:
-    return bool(text) and LETTER.search(text.decode("utf-8", "replace")) is not None
+    """Whether the text has a Unicode letter; number signs such as ``½`` are none."""
+    found = LETTER.finditer(text.decode("utf-8", "replace")) if text else ()
+    return any(match[0].isalpha() for match in found)
 
 
 @dataclass

@@ -138,6 +138,7 @@ def train(
     """
     known = labels.where(f"{row_id} is not null and {label} is not null")
     known = known.groupBy(row_id).agg((F.max(label) > 0).alias("positive"))
+    known = known.join(documents.select(row_id), row_id, "left_semi")  # labels of other documents play no part
     sizes = {r["positive"]: r["count"] for r in known.groupBy("positive").count().collect()}
     size = F.when(F.col("positive"), F.lit(sizes.get(True, 0))).otherwise(F.lit(sizes.get(False, 0)))
     part = F.pmod(F.xxhash64(row_id), F.lit(1 << 20))

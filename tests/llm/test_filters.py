@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import itertools
+import math
 import os
+import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -163,3 +166,75 @@ def test_planted_items_are_found_and_clean_documents_left_alone(spark, medium):
     texts = [(r.item_id, r.text) for r in items.collect()]
     expected = {(r.doc_id, i) for r in rows.collect() for i, t in texts if t in r.text}
     assert {(r.doc_id, r.item_id) for r in decontamination.find_leaks(spark, rows, items).collect()} == expected
+
+
+def plain_leaks(texts, items, threshold=0.6, overlap=0.6):
+    """Every item against every passage of every text, without an index."""
+    words = {i: decontamination.words_of(t) for i, t in items}
+    held = Counter(w for found in words.values() for w in set(found))
+    rarity = {w: math.log(1 + (len(items) - n + 0.5) / (n + 0.5)) for w, n in held.items()}
+    found = set()
+    for text_id, text in texts:
+        own = decontamination.words_of(text)
+        for i, item in items:
+            counts, step = Counter(words[i]), 1 << (len(words[i]) - 1).bit_length()
+            scores = {w: rarity[w] * n / (n + decontamination.SATURATION) for w, n in counts.items()}
+            for start in range(0, len(own), step):
+                passage = own[start : start + 2 * step]
+                if sum(scores[w] for w in scores.keys() & set(passage)) < threshold * sum(scores.values()) - 1e-9:
+                    continue
+                parts = decontamination.Item(i, words[i], decontamination.question_words(item), {}).overlap(passage, 3)
+                if min(parts) >= overlap:
+                    found.add((text_id, i))
+    return found
+
+
+def test_leaks_equal_a_search_without_an_index(monkeypatch, spark):
+    rng = random.Random(6)
+    vocabulary = [f"w{i}" for i in range(60)]
+
+    def some(n):
+        return rng.choices(vocabulary, [1 / (i + 1) for i in range(60)], k=n)
+
+    items = [(i, " ".join(some(rng.choice([5, 9, 16, 17, 40])))) for i in range(60)]
+    texts = [(None, None), (-1, "")]
+    for n in range(150):
+        words = rng.choice(items)[1].split()
+        for _ in range(rng.randint(0, 4)):
+            words[rng.randrange(len(words))] = rng.choice(vocabulary)
+        texts.append((n, " ".join([*some(rng.randint(0, 80)), *words[rng.randint(0, 3) :], *some(rng.randint(0, 80))])))
+    expected = plain_leaks([(i, (t or "").encode()) for i, t in texts], [(i, t.encode()) for i, t in items])
+    rows = spark.createDataFrame([*texts, texts[5]], "doc_id int, text string")
+    table = spark.createDataFrame([*items, items[3]], "item_id int, text string")
+    for size in (decontamination.INDEX_BYTES, 1000):
+        monkeypatch.setattr(decontamination, "INDEX_BYTES", size)
+        found = decontamination.find_leaks(spark, rows, table).collect()
+        assert {(r.doc_id, r.item_id) for r in found} == expected and len(expected) > 50
+
+
+def test_other_items_change_nothing_but_rarity():
+    item = "The slow and muddy Alder river runs through the old town of Norwick and turns three mills. It floods yearly."
+    words = item.split()
+    scattered = " ".join(x for n in range(0, 20, 5) for x in [*words[n : n + 5], *["filler"] * 300])
+    others = [(i, b" ".join(b"x%d" % (i * k % 977) for k in range(1, 20 if i else 2000))) for i in range(3000)]
+    for more in ([], others[:1], others):
+        index = decontamination.ItemIndex([("own", item.encode()), *more], 0.6, 0.6)
+        assert [x[0] for x in index.leaks(f"before {item} after".encode())] == ["own"]
+        assert not index.leaks(scattered.encode())
+
+
+def test_number_signs_are_no_letters(spark, medium):
+    model = language.train(documents(spark, medium))
+    rows = spark.createDataFrame([("½ 5² Ⅳ",), ("½ the",)], "text string")
+    assert [r.language for r in language.label(spark, rows, model, []).collect()][0] == "und"
+
+
+def test_labels_of_documents_outside_training_play_no_part(spark):
+    rows = spark.createDataFrame([(i, f"text {i % 7} {'bad' if i % 3 == 0 else 'good'}") for i in range(600)], "doc_id int, text string")
+    own = spark.createDataFrame([(i, int(i % 3 == 0)) for i in range(600)], "doc_id int, toxic int")
+    others = spark.createDataFrame([(i, 1) for i in range(1000, 4000)], "doc_id int, toxic int")
+    scores = []
+    for labels in (own, own.unionByName(others)):
+        model = toxicity.train(rows, labels, most_texts=100)
+        scores.append([r.score for r in toxicity.score(spark, rows, model, ["doc_id"]).orderBy("doc_id").collect()])
+    assert scores[0] == scores[1]
