@@ -22,12 +22,13 @@ from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, Str
 from keyfold.llm.texts import quoted, written
 
 #: Token ids that a task packs at once.
-IDS_AT_ONCE = 8 << 20
-ROWS_AT_ONCE = 2000
+IDS_AT_ONCE = 2 << 20
+ROWS_AT_ONCE = 1000
 #: A sequence with at most this share of its places free is done.
 NEARLY_FULL = 1 / 512
 #: Another round must save at least this share of the sequences that have room left.
 LEAST_GAIN = 0.01
+ADDED = {"piece", "start", "offset", "ids", "sequence_id", "sequence_length"}
 
 
 def best_fit(sizes: list[int], capacity: int) -> np.ndarray:
@@ -51,9 +52,8 @@ def best_fit(sizes: list[int], capacity: int) -> np.ndarray:
     return place
 
 
-def cut(rows: pa.RecordBatch, capacity: int) -> tuple[np.ndarray, list[pa.Array]]:
+def cut(kept: list[pa.Array], ids: pa.ListArray, capacity: int) -> tuple[np.ndarray, list[pa.Array]]:
     """Offsets that put each piece in a list of its own, and the columns of the pieces. The last column holds ids."""
-    ids = rows.columns[-1]
     lengths = ids.value_lengths().fill_null(0).to_numpy()
     counts = np.maximum(1, -(-lengths // capacity))
     row = np.repeat(np.arange(len(ids)), counts)
@@ -62,7 +62,7 @@ def cut(rows: pa.RecordBatch, capacity: int) -> tuple[np.ndarray, list[pa.Array]
     ends = np.cumsum([0, *np.minimum(lengths[row] - start, capacity)])
     pieces = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), ids.flatten())
     numbers = pa.array(piece, pa.int32()), pa.array(start, pa.int64()), pa.array(np.zeros(len(row)), pa.int32())
-    return np.arange(len(row) + 1), [*(c.take(pa.array(row)) for c in rows.columns[:-1]), *numbers, pieces]
+    return np.arange(len(row) + 1), [*(c.take(pa.array(row)) for c in kept), *numbers, pieces]
 
 
 def join(items: pa.ListArray, capacity: int) -> tuple[np.ndarray, np.ndarray, list[pa.Array]]:
@@ -88,64 +88,96 @@ def ids_before(columns: list[pa.Array]) -> np.ndarray:
 def pack(spark: SparkSession, rows: DataFrame, capacity: int, ids: str = "ids") -> DataFrame:
     """One row per piece: the columns of its row, ``piece, start, ids`` and its place, ``sequence_id, offset``.
 
+    ``sequence_length`` counts all ids of the sequence.
     Only rows of more than ``capacity`` ids are cut, into pieces of that length and a last one that
     may be shorter; ``piece`` numbers them and ``start`` counts the row's ids before it. The pieces of
     a sequence lie without gaps from offset 0 on. Rows without ids, null ones too, give an empty
     piece, repeated rows are packed each, and an empty table gives no rows. A column with the name of
     a new one gives way to it.
     """
-    kept = [c for c in rows.columns if c.lower() not in {"piece", "start", "offset", "ids", "sequence_id", ids.lower()}]
-    source = rows.select(*[F.col(quoted(c)) for c in kept], F.col(quoted(ids)).cast("array<int>").alias("ids"))
+    kept = [F.col(quoted(c)) for c in rows.columns if c.lower() not in {*ADDED, ids.lower()}]
+    source = rows.select(*kept, F.col(quoted(ids)).cast("array<int>"))
+    return _pack(spark, source, lambda: lambda found: found, capacity)
+
+
+def pack_texts(
+    spark: SparkSession, rows: DataFrame, encoder: Callable[[], Callable], capacity: int, keep: list[str], text: str = "text"
+) -> DataFrame:
+    """The same for texts, whose ids are worked out where they are packed; of the row only ``keep`` is returned.
+
+    ``encoder`` runs once per task and returns a function from texts (UTF-8 bytes, None for null) to a list
+    with their column of ids.
+    """
+    source = rows.select(*[F.col(quoted(c)) for c in keep if c.lower() not in ADDED], F.col(quoted(text)).cast("binary"))
+
+    def start():
+        encode = encoder()
+        return lambda texts: encode(texts.to_pylist())[0]
+
+    return _pack(spark, source, start, capacity)
+
+
+def _pack(spark: SparkSession, source: DataFrame, encoder: Callable[[], Callable], capacity: int) -> DataFrame:
+    """Pack what the task's ``encoder`` makes of the last column."""
     numbers = [StructField("piece", IntegerType()), StructField("start", LongType()), StructField("offset", IntegerType())]
-    piece = StructType([*source.schema.fields[:-1], *numbers, source.schema["ids"]])
-    schema = StructType([StructField("used", IntegerType()), StructField("pieces", ArrayType(piece))])
+    piece = StructType([*source.schema.fields[:-1], *numbers, StructField("ids", ArrayType(IntegerType()))])
+    schema = StructType([StructField("sequence_id", LongType()), StructField("sequence_length", IntegerType()), *piece.fields])
 
-    def packer(pieces_of: Callable) -> Callable:
+    def packer(start_task: Callable) -> Callable:
         def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             from pyspark.sql.pandas.types import to_arrow_schema
 
-            shape = to_arrow_schema(schema)
-            fields = list(shape.field("pieces").type.value_type)
+            fields = list(to_arrow_schema(piece))
 
             def lists(offsets: np.ndarray, columns: list[pa.Array]) -> pa.ListArray:
                 columns = [c.cast(f.type) for c, f in zip(columns, fields)]
-                values = pa.StructArray.from_arrays(columns, fields=fields)
-                return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
-
-            def packed() -> pa.RecordBatch:
-                used, offsets, columns = join(pa.concat_arrays(waiting), capacity)
-                return pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), lists(offsets, columns)], names=schema.names)
-
-            waiting, size = [], 0
+                return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.StructArray.from_arrays(columns, fields=fields))
+
+            def packed() -> Iterator[pa.RecordBatch]:
+                lengths, offsets, columns = join(pa.concat_arrays(waiting), capacity)
+                counts = np.diff(offsets)
+                number = pa.array(np.repeat(np.arange(done, done + len(counts)), counts))
+                found = [number, pa.array(np.repeat(lengths, counts), pa.int32()), *columns]
+                rows = pa.RecordBatch.from_arrays(found, names=schema.names)
+                for start in range(0, rows.num_rows, ROWS_AT_ONCE):
+                    yield rows.slice(start, ROWS_AT_ONCE)
+
+            pieces_of, waiting, size, done = start_task(), [], 0, 0
             for batch in batches:
                 for start in range(0, batch.num_rows, ROWS_AT_ONCE):
                     offsets, columns = pieces_of(batch.slice(start, ROWS_AT_ONCE))
                     waiting.append(lists(offsets, columns))
                     size += int(ids_before(columns)[-1])
                     if size >= IDS_AT_ONCE:
-                        yield packed()
+                        yield from packed()
+                        done += sum(map(len, waiting))
                         waiting, size = [], 0
             if waiting:
-                yield packed()
+                yield from packed()
 
         return run
 
+    def first():
+        ids_of = encoder()
+        return lambda batch: cut(batch.columns[:-1], ids_of(batch.columns[-1]), capacity)
+
     def gathered(batch: pa.RecordBatch) -> tuple[np.ndarray, list[pa.Array]]:
         return np.cumsum([0, *batch.column(0).value_lengths().to_numpy()]), batch.column(0).flatten().flatten()
 
-    has_room = F.col("used") < capacity * (1 - NEARLY_FULL)
-    done, before, tasks = [], None, 0
-    left = source.mapInArrow(packer(lambda batch: cut(batch, capacity)), schema)
+    # A sequence is numbered by its round, its task and its place there.
+    number = F.spark_partition_id().cast("long") * (1 << 32) + F.col("sequence_id")
+    has_room = F.col("sequence_length") < capacity * (1 - NEARLY_FULL)
+    left, done, before, tasks = source.mapInArrow(packer(first), schema), [], None, 0
     while True:
-        packed = written(spark, left, "sequences")
-        count = packed.where(has_room).count()
+        packed = written(spark, left.withColumn("sequence_id", number + F.lit(len(done) << 56)), "sequences")
+        count = packed.where(has_room).agg(F.count_distinct("sequence_id")).first()[0]
         if count == 0 or tasks == 1 or before and count > (1 - LEAST_GAIN) * before:
             break
         done.append(packed.where(~has_room))
         before, tasks = count, -(-count * capacity // IDS_AT_ONCE)
-        left = packed.where(has_room).select("pieces").repartition(tasks).mapInArrow(packer(gathered), schema)
-    sequences = reduce(DataFrame.unionByName, done, packed)
-    return sequences.withColumn("sequence_id", F.monotonically_increasing_id()).select("sequence_id", F.inline("pieces"))
+        open_ones = packed.where(has_room).groupBy("sequence_id").agg(F.collect_list(F.struct(*map(quoted, piece.names))).alias("pieces"))
+        left = open_ones.select("pieces").repartition(tasks).mapInArrow(packer(lambda: gathered), schema)
+    return reduce(DataFrame.unionByName, done, packed)
 
 
 def with_checksums(pieces: DataFrame) -> DataFrame:

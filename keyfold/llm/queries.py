@@ -129,8 +129,8 @@ def bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The place of every document's tokens in training sequences of 4096, with a checksum of each piece's ids."""
-    tokens = word_bpe.encode(spark, read_table(spark, tables_dir, "documents"), ["doc_id"], end=1)
-    pieces = packing.pack(spark, tokens, 4096)
+    documents = read_table(spark, tables_dir, "documents")
+    pieces = packing.pack_texts(spark, documents, word_bpe.encoder(spark, end=1), 4096, ["doc_id"])
     return packing.with_checksums(pieces).select(
         "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", F.col("offset").cast("long").alias("offset")
     )

@@ -9,6 +9,7 @@ from __future__ import annotations
 import json
 import unicodedata
 from array import array
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,7 @@ from keyfold.llm.wordpiece import WORD_END, vocabulary_path
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+"
 #: Stands for the end of a word; no UTF-8 text holds this byte.
 END_BYTE = b"\xff"
-PARTS_KEPT = 300_000
+WORDS_KEPT = 300_000
 
 
 class WordEncoder:
@@ -45,37 +46,33 @@ class WordEncoder:
         self.merge = merges._core_bpe.encode_single_piece
         self.words = regex.compile(WORDS)
         self.specials = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
-        self.end, self.parts, self.ids_by_word = end, {}, {}
+        self.end, self.known = end, {}
 
-    def ids_of_word(self, word: str) -> list[int]:
-        found = self.ids_by_word.get(word)
+    def ids_of_word(self, word: str) -> bytes:
+        found = self.known.get(word)
         if found is None:
-            found = self.ids_by_word[word] = self.merge(word.encode() + END_BYTE)
+            found = self.known[word] = array("i", self.merge(word.encode() + END_BYTE)).tobytes()
         return found
 
-    def ids_of(self, part: str) -> list[int]:
-        """Ids of a part of a text; special tokens written out in it get their own."""
+    def ids_of(self, part: str) -> bytes:
+        """Ids, as 32-bit numbers, of a part of a text; special tokens written out in it get their own."""
         if self.specials and "<" in part and len(pieces := self.specials.split(part)) > 1:
-            return [i for p in pieces for i in ([self.special[p]] if p in self.special else self.ids_of(p))]
+            return b"".join(array("i", [self.special[p]]).tobytes() if p in self.special else self.ids_of(p) for p in pieces)
         # A capital sigma has one lower-case form here, wherever it stands in a word.
         plain = unicodedata.normalize("NFC", part).replace("Σ", "σ").lower()
         if plain.isalpha():
             return self.ids_of_word(plain)
         if plain[-1:] in ".," and plain[:-1].isalpha():
             return self.ids_of_word(plain[:-1]) + self.ids_of_word(plain[-1])
-        return [i for word in self.words.findall(plain) for i in self.ids_of_word(word)]
+        return b"".join(map(self.ids_of_word, self.words.findall(plain)))
 
     def encode(self, texts: list[bytes | None]) -> list[pa.ListArray]:
         """One column: the ids of each text; a null text is empty."""
         split = pc.ascii_split_whitespace(pa.array([(t or b"").decode("utf-8", "replace") for t in texts], pa.string()))
         parts = split.values.dictionary_encode()
-        if len(self.parts) > PARTS_KEPT:
-            self.parts.clear()
-            self.ids_by_word.clear()
-        distinct = parts.dictionary.to_pylist()
-        for part in set(distinct) - self.parts.keys():
-            self.parts[part] = array("i", self.ids_of(part)).tobytes()
-        ids = list(map(self.parts.__getitem__, distinct))
+        if len(self.known) > WORDS_KEPT:
+            self.known.clear()
+        ids = list(map(self.ids_of, parts.dictionary.to_pylist()))
         ends = np.cumsum([0, *(len(x) // 4 for x in ids)], dtype=np.int32)
         table = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(ids), np.int32)))
         found = table.take(parts.indices)
@@ -87,15 +84,22 @@ class WordEncoder:
         return [pa.ListArray.from_arrays(pa.array(offsets), pa.array(values))]
 
 
+def encoder(spark: SparkSession, path: str | None = None, end: int | None = None) -> Callable[[], Callable]:
+    """A task's function from texts to a column of their ids; ``end`` is added to each text if given.
+
+    ``path`` names a tokenizer file with word ends, by default the one in the folder that TOKENIZER_DIR names.
+    """
+    with open(path or vocabulary_path(), encoding="utf-8") as file:
+        model = spark.sparkContext.broadcast(file.read())
+    return lambda: WordEncoder(model.value, end).encode
+
+
 def encode(
     spark: SparkSession, rows: DataFrame, keep: list[str], text: str = "text", path: str | None = None,
     end: int | None = None,
 ) -> DataFrame:
     """The ``keep`` columns and ``ids`` of every row: the ids of its whole text, then ``end`` if given.
 
-    A null text is taken as empty. ``path`` names a tokenizer file with word ends, by default the
-    one in the folder that TOKENIZER_DIR names.
+    A null text is taken as empty.
     """
-    with open(path or vocabulary_path(), encoding="utf-8") as file:
-        model = spark.sparkContext.broadcast(file.read())
-    return with_text_columns(rows, text, lambda: WordEncoder(model.value, end).encode, "ids array<int>", keep)
+    return with_text_columns(rows, text, encoder(spark, path, end), "ids array<int>", keep)
