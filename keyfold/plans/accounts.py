@@ -35,6 +35,7 @@ JOBS = [
     "payments_by_account",
     "payments_status_history",
     "payment_status_durations",
+    "account_monthly_statement",
     "account_hash_shard",
     "account_shard_sizes",
     "conform_to_declared_schema",
@@ -122,6 +123,29 @@ def payment_status_durations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return status_durations(read_table(spark, tables_dir, "src_payments"))
 
 
+def account_monthly_statement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per account, currency and month: opening balance of settled payments, what was settled and reversed, and closing.
+
+    A payment counts with its latest account, currency and amount, in the month in which it became
+    settled or stopped being so. Months without such a change have no row.
+    """
+    payments = read_table(spark, tables_dir, "src_payments")
+    came, went = F.col("status") == "settled", F.col("previous_status") == "settled"
+    moves = status_changes(payments).where(came | went).groupBy("payment_id", "month").agg(
+        F.count(F.when(came, 1)).alias("came"), F.count(F.when(went, 1)).alias("went")
+    )
+    latest = latest_payments(payments).select("payment_id", "account_id", "currency", "amount")
+    sums = [F.sum(F.col("amount") * F.col(c)).cast("decimal(28,2)").alias(name) for c, name in (("came", "settled"), ("went", "reversed"))]
+    months = moves.join(latest, "payment_id").groupBy("account_id", "currency", "month").agg(*sums)
+    so_far = Window.partitionBy("account_id", "currency").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
+    change = F.col("settled") - F.col("reversed")
+    closing = F.sum(change).over(so_far)
+    return months.select(
+        "account_id", "currency", "month", (closing - change).cast("decimal(28,2)").alias("opening"), "settled", "reversed",
+        closing.cast("decimal(28,2)").alias("closing"),
+    )
+
+
 def payments_by_account(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per account in the payments: name, number of payments, and the amount now settled.
 
@@ -231,3 +255,13 @@ SELECT payment_id, status, count(*) AS entries, CAST(coalesce(sum(date_diff('mic
        bool_or(ended_at IS NULL) AS is_current
 FROM stays GROUP BY payment_id, status
 """
+
+ACCOUNT_MONTHLY_STATEMENT_SQL = f"""
+WITH moves AS (SELECT h.*, p.account_id, p.currency, p.amount, CAST(date_trunc('month', changed_at) AS DATE) AS month
+               FROM ({PAYMENTS_STATUS_HISTORY_SQL}) h JOIN ({LATEST_PAYMENTS_SQL}) p USING (payment_id)),
+     months AS (SELECT account_id, currency, month, coalesce(sum(amount) FILTER (h.status = 'settled'), 0) AS settled,
+                       coalesce(sum(amount) FILTER (h.previous_status = 'settled'), 0) AS reversed
+                FROM moves h WHERE h.status = 'settled' OR h.previous_status = 'settled' GROUP BY ALL),
+     summed AS (SELECT *, sum(settled - reversed) OVER (PARTITION BY account_id, currency ORDER BY month) AS closing FROM months)
+SELECT account_id, currency, month, closing - settled + reversed AS opening, settled, reversed, closing FROM summed
+"""

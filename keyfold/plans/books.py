@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from keyfold.functions.text import words
 from keyfold.operators.ranking import top_k
+from keyfold.session import scratch_path
 from keyfold.sources.tables import read_table
 
 
@@ -22,6 +23,7 @@ JOBS = [
     "top_words",
     "word_frequency_by_book",
     "approx_distinct_words",
+    "book_phrases",
 ]
 
 
@@ -69,6 +71,49 @@ def approx_distinct_words(spark: SparkSession, tables_dir: str, log_buckets: int
     return _words(spark, tables_dir).agg(F.hll_sketch_estimate(sketch).cast("double").alias("approx_words"))
 
 
+def with_totals(pairs: DataFrame, word: str, name: str, total: int) -> DataFrame:
+    """Add ``name``: the summed ``n`` of all pairs that have the same ``word``.
+
+    Words with at least a thousandth of all occurrences, a thousand at most, are sent to every task. So
+    the many pairs of a very common word don't meet in one.
+    """
+    totals = pairs.groupBy(word).agg(F.sum("n").alias(name))
+    common = totals.where(F.col(name) >= total / 1000).withColumnRenamed(name, "_common")
+    marked = pairs.join(F.broadcast(common), word, "left")
+    found = marked.where("_common IS NOT NULL").withColumnRenamed("_common", name)
+    return found.unionByName(marked.where("_common IS NULL").drop("_common").join(totals, word))
+
+
+def book_phrases(spark: SparkSession, tables_dir: str, least_score: float = 10.83) -> DataFrame:
+    """Neighbouring words that occur together more often than chance would have it, by log-likelihood ratio.
+
+    A score of 10.83 is reached by one in a thousand pairs of unrelated words. Empty words don't count,
+    and pairs don't span lines.
+    """
+    own = F.filter(words("line"), lambda w: w != "")
+    lines = read_table(spark, tables_dir, "book_lines").select(own.alias("words")).where(F.size("words") > 1)
+    pair = F.arrays_zip(F.slice("words", 1, F.size("words") - 1), F.slice("words", 2, F.size("words") - 1))
+    path = scratch_path(spark, "word-pairs")
+    found = lines.select(F.inline(pair)).toDF("first_word", "second_word")
+    found.groupBy("first_word", "second_word").agg(F.count(F.lit(1)).alias("n")).write.parquet(path)
+    pairs = spark.read.parquet(path)
+    total = pairs.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    counted = with_totals(with_totals(pairs, "first_word", "begins", total), "second_word", "ends", total)
+
+    def part(count, row, column):
+        """One cell of the table of pairs that do or don't begin and end with these words."""
+        return F.when(count > 0, count * F.log(count * F.lit(float(total)) / (row.cast("double") * column))).otherwise(0.0)
+
+    n, begins, ends, others = F.col("n"), F.col("begins"), F.col("ends"), F.lit(total)
+    cells = [
+        (n, begins, ends), (begins - n, begins, others - ends), (ends - n, others - begins, ends),
+        (others - begins - ends + n, others - begins, others - ends),
+    ]
+    expected = begins.cast("double") * ends / total if total else F.lit(0.0)
+    scored = counted.select("first_word", "second_word", "n", expected.alias("expected"), (2 * sum(part(*c) for c in cells)).alias("score"))
+    return scored.where((F.col("n") > F.col("expected")) & (F.col("score") >= least_score))
+
+
 # Reference SQL (DuckDB) for the word jobs, over the table ``book_lines``.
 BOOK_TOKENS_SQL = r"""
 SELECT line_id, CAST(pos - 1 AS INTEGER) AS position, book_id, f[pos] AS word
@@ -94,3 +139,16 @@ SELECT book_id, word, count(*) AS n FROM (
   SELECT book_id, unnest(string_split(replace(regexp_replace(line, '\r$', ''), '.', ''), ' ')) AS word FROM book_lines)
 GROUP BY book_id, word
 """
+
+BOOK_PHRASES_SQL = r"""
+WITH lines AS (SELECT list_filter(string_split(replace(regexp_replace(line, '\r$', ''), '.', ''), ' '), lambda w: w <> '') AS w FROM book_lines),
+     pairs AS (SELECT w[i] AS first_word, w[i + 1] AS second_word, count(*) AS n
+               FROM (SELECT w, unnest(range(1, len(w))) AS i FROM lines) GROUP BY ALL),
+     counted AS (SELECT *, CAST(sum(n) OVER (PARTITION BY first_word) AS DOUBLE) AS a, CAST(sum(n) OVER (PARTITION BY second_word) AS DOUBLE) AS b,
+                        CAST(sum(n) OVER () AS DOUBLE) AS t FROM pairs),
+     scored AS (SELECT first_word, second_word, n, a * b / t AS expected, 2 * (
+         n * ln(n * t / (a * b)) + CASE WHEN a > n THEN (a - n) * ln((a - n) * t / (a * (t - b))) ELSE 0 END
+         + CASE WHEN b > n THEN (b - n) * ln((b - n) * t / ((t - a) * b)) ELSE 0 END
+         + CASE WHEN t - a - b + n > 0 THEN (t - a - b + n) * ln((t - a - b + n) * t / ((t - a) * (t - b))) ELSE 0 END) AS score FROM counted)
+SELECT * FROM scored WHERE n > expected AND score >= 10.83
+"""

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from keyfold.functions.text import field, fields
 from keyfold.operators.asof import latest_before
 from keyfold.operators.rows import keep_rows
+from keyfold.session import scratch_path
 from keyfold.sinks.quarantine import parse_and_route
 from keyfold.sources.line_tables import counting_lines, loosely_counted
 
@@ -28,6 +29,7 @@ JOBS = [
     "station_yearly_extremes",
     "station_daily_readings",
     "station_highs_after_lows",
+    "weather_period_percentiles",
 ]
 
 
@@ -140,6 +142,37 @@ def station_highs_after_lows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.withColumn("rise", F.col("high") - F.col("low"))
 
 
+#: Size of a day's sketch: its ranks are off by about 0.2%, and it holds a few thousand values at most.
+SKETCH_SIZE = 2000
+
+
+def daily_summaries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One quantile sketch of all stations' readings per element and day."""
+    day = F.try_to_timestamp("date_text", F.lit("yyyyMMdd")).cast("date")
+    readings = _readings(spark, tables_dir, F.col("date_text").rlike(r"\A[0-9]{8}\z")).withColumn("reading_date", day)
+    sketch = F.kll_sketch_agg_double("value", F.lit(SKETCH_SIZE)).alias("sketch")
+    return readings.where("reading_date IS NOT NULL").groupBy("element", "reading_date").agg(sketch)
+
+
+def period_percentiles(summaries: DataFrame) -> DataFrame:
+    """``element, period, n, p10, p50, p90`` for every month (``yyyy-mm``) and year (``yyyy``), from daily summaries alone."""
+    month = F.date_format("reading_date", "yyyy-MM")
+    months = summaries.groupBy("element", month.alias("period")).agg(F.kll_merge_agg_double("sketch").alias("sketch"))
+    years = months.groupBy("element", F.substring("period", 1, 4).alias("period")).agg(F.kll_merge_agg_double("sketch").alias("sketch"))
+    shares = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
+    return months.unionByName(years).select(
+        "element", "period", F.kll_sketch_get_n_double("sketch").alias("n"),
+        *[F.kll_sketch_get_quantile_double("sketch", F.lit(share)).alias(name) for name, share in shares.items()],
+    )
+
+
+def weather_period_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Percentiles of the readings of every month and year, answered from stored daily summaries."""
+    path = scratch_path(spark, "daily-summaries")
+    daily_summaries(spark, tables_dir).write.parquet(path)
+    return period_percentiles(spark.read.parquet(path))
+
+
 def station_yearly_extremes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per station and calendar year: lowest TMIN, highest TMAX and the number of such readings.
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from keyfold.plans import accounts, books, ingest, orders, ratings, videos, weather
 from keyfold.session import scratch_path
 from keyfold.sources.catalog import create_database, register_table
+from keyfold.sources import parsers
 from keyfold.sources.parsers import rated_movies
 from keyfold.streaming import jobs, running
 
@@ -228,3 +229,20 @@ def test_snapshot_from_a_jdbc_database(spark, drop_empty):
     assert Counter(map(tuple, got.collect())) == Counter(map(tuple, source.collect()))
     files = spark.read.parquet(f"{base}/lake/PAYMENTS/version_0")
     assert ("legacy" in files.columns) != drop_empty
+
+
+def test_period_percentiles_stay_within_a_hundredth_of_the_ranks(spark, medium):
+    found = {(r.element, r.period): r for r in weather.weather_period_percentiles(spark, medium).collect()}
+    readings = weather.station_daily_readings(spark, medium).groupBy("element").agg(F.sum("lines").alias("n")).collect()
+    assert {r.element: r.n for r in readings} == {e: sum(r.n for (x, p), r in found.items() if x == e and len(p) == 4) for e in {k[0] for k in found}}
+    lines = parsers.counted(parsers.check_weather_lines(spark.read.parquet(f"{medium}/weather_lines.parquet")))
+    values: dict = {}
+    for r in lines.select("element", "date_text", "value").where(r"date_text rlike '^[0-9]{8}$'").collect():
+        for period in (r.date_text[:4], f"{r.date_text[:4]}-{r.date_text[4:6]}"):
+            values.setdefault((r.element, period), []).append(r.value)
+    assert values.keys() == found.keys()
+    for key, own in values.items():
+        assert found[key].n == len(own)
+        for share, value in ((0.1, found[key].p10), (0.5, found[key].p50), (0.9, found[key].p90)):
+            assert sum(v < value for v in own) <= (share + 0.01) * len(own) + 1e-9
+            assert sum(v <= value for v in own) >= (share - 0.01) * len(own) - 1e-9
