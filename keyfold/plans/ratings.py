@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from keyfold.operators.lookup import lookup
 from keyfold.operators.ranking import top_k
+from keyfold.session import scratch_path
 from keyfold.sinks.quarantine import parse_and_route
 from keyfold.sources.line_tables import counting_lines, loosely_counted
 from keyfold.sources.parsers import rated_movies
@@ -199,7 +200,10 @@ def movie_recommendations(spark: SparkSession, tables_dir: str, k: int = 10, lis
     the genre ends before; so a user meets no more than these, and the work grows with the number
     of ratings and users. Only the ``listed`` best of each genre, which all users share, are broadcast.
     """
-    scores = counted_ratings(spark, tables_dir).groupBy("user_id", "movie_id").agg(F.avg("score").alias("score"))
+    path = scratch_path(spark, "user-scores")  # read four times below, parsed once
+    ratings = counted_ratings(spark, tables_dir)
+    ratings.groupBy("user_id", "movie_id").agg(F.avg("score").alias("score")).write.parquet(path)
+    scores = spark.read.parquet(path)
     mean = scores.agg(F.avg("score")).first()[0] or 0.0
     current = counting_lines(spark, tables_dir, "title_lines").groupBy("movie_id").agg(
         F.max_by(F.struct("title", "genres"), "line_id").alias("current")
