@@ -14,6 +14,7 @@ from keyfold.operators.latest import latest_per_key
 from keyfold.operators.ranking import top_k
 from keyfold.operators.schema import apply_mapping, drop_null_fields, resolve_choice, union_deliveries
 from keyfold.session import scratch_path
+from keyfold.sinks.clustered import write_clustered
 from keyfold.sources.catalog import create_database, read_catalog_table, register_table
 from keyfold.sources.tables import read_table
 
@@ -47,6 +48,7 @@ JOBS = [
     "video_tag_frequency",
     "video_clean_export",
     "video_trending_runs",
+    "video_two_way_export",
 ]
 
 
@@ -179,6 +181,44 @@ def video_clean_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clean_export(read_catalog_table(spark, database, "trending_videos"), f"{base}/export")
 
 
+def range_filter_report(rows: DataFrame) -> DataFrame:
+    """What filters on crawl time and on views find and read in a Parquet folder.
+
+    ``filter_column, range_start, rows, share_read`` for every calendar month of ``crawled_at`` and every
+    range of ``views`` from a power of two up to the next that holds rows. ``share_read`` is the share of
+    all rows in files whose smallest and largest value don't rule the range out.
+    """
+    month = F.trunc(F.col("crawled_at").cast("date"), "month")
+    # The number of binary digits, less one, is the power; it is exact for all numbers. -1 is below all ranges.
+    power = F.when(F.col("views") >= 1, F.length(F.bin("views")) - 1).when(F.col("views") < 1, -1)
+    ranged = rows.select(F.col("_metadata.file_path").alias("file"), month.alias("month"), power.alias("power"))
+    counts = ranged.groupBy("file", "month", "power").agg(F.count(F.lit(1)).alias("rows"))
+    files = counts.groupBy("file").agg(
+        F.sum("rows").alias("rows"),
+        F.sequence(F.min("month"), F.max("month"), F.expr("interval 1 month")).alias("months"),
+        F.when(F.max("power") >= 0, F.sequence(F.greatest(F.min("power"), F.lit(0)), F.max("power"))).alias("powers"),
+    )
+    reports = []
+    for column, key, inside, covered, start in (
+        ("crawled_at", "month", "month IS NOT NULL", "months", F.date_format("range", "yyyy-MM-dd")),
+        ("views", "power", "power >= 0", "powers", F.expr("cast(shiftleft(1L, range) as string)")),
+    ):
+        found = counts.where(inside).groupBy(F.col(key).alias("range")).agg(F.sum("rows").alias("rows"))
+        read = files.select(F.explode(covered).alias("range"), "rows").groupBy("range").agg(F.sum("rows").alias("read"))
+        reports.append(found.join(read, "range").select(F.lit(column).alias("filter_column"), start.alias("range_start"), "rows", "read"))
+    total = files.agg(F.sum("rows")).first()[0]
+    return reports[0].unionByName(reports[1]).select(
+        "filter_column", "range_start", "rows", (F.col("read") / F.lit(total)).alias("share_read")
+    )
+
+
+def video_two_way_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export the trending videos so that filters on crawl time or on views skip most files, and report what they read."""
+    path = f"{scratch_path(spark, 'two-way-export')}/videos"
+    write_clustered(read_table(spark, tables_dir, "trending_videos"), path, ("crawled_at", "views"))
+    return range_filter_report(spark.read.parquet(path))
+
+
 # Reference SQL (DuckDB) for the video jobs, over the table ``trending_videos``.
 LATEST_VIDEOS_SQL = """
 SELECT * FROM (
