@@ -7,6 +7,7 @@ import os
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -90,12 +91,49 @@ def test_the_model_beats_token_shares_on_held_out_texts(spark, medium):
     assert sums[1] > sums[0]
 
 
+def random_model():
+    """A model with made-up weights, and a code for each symbol."""
+    singles, groups = np.arange(maxent.SHARED_CODES), np.arange(maxent.SHARED_CODES) // maxent.CODES_PER_GROUP
+    symbols, rng = np.concatenate([singles % maxent.SINGLE, maxent.SINGLE + groups]), np.random.default_rng(4)
+    model = maxent.Model(symbols.astype(np.uint16), rng.uniform(1, 100, maxent.SYMBOLS), 1 << 12)
+    model.weights += rng.normal(0, 1, model.weights.shape).astype(np.float32)
+    return model, np.unique(symbols, return_index=True)[1].astype(np.uint16)
+
+
 def test_probabilities_of_all_symbols_add_up_to_one():
-    import numpy as np
-
-    model, rng = maxent.Model(), np.random.default_rng(4)
-    for part in model.weights:
-        part += rng.normal(0, 1, part.shape).astype(np.float32)
-    texts = [bytes([5, 9, last]) for last in range(maxent.SYMBOLS)]
-    symbols, ends = next(maxent.text_batches(texts))
-    assert np.exp(model.log_probabilities(symbols, ends)[ends]).sum() == pytest.approx(1, abs=1e-4)
+    model, every = random_model()
+    texts = [np.array([5, 9, last], np.uint16).tobytes() for last in every]
+    total = sum(np.exp(model.log_probabilities(codes, ends)[ends]).sum() for codes, ends in maxent.text_batches(texts))
+    assert len(every) == maxent.SYMBOLS and total == pytest.approx(1, abs=1e-4)
+
+
+def test_the_score_of_a_text_equals_a_plain_computation():
+    model, _ = random_model()
+    texts = [np.array(t, np.uint16) for t in ([7, 0], [3, 40_000, 3, 2000, 0], [0], [65_535, 0])]
+    codes, ends = next(maxent.text_batches([t.tobytes() for t in texts]))
+    found = np.add.reduceat(model.log_probabilities(codes, ends), [0, *(ends[:-1] + 1)])
+    for text, score in zip(texts, found):
+        expected = 0.0
+        for known, (place, choice, rows) in zip(model.known, model.features(text, np.array([len(text) - 1]))):
+            for i in range(len(text)):
+                sums = [known[place[i]][c] + sum(model.weights[r[i]][c] for r in rows) for c in range(maxent.CHOICES)]
+                expected += sums[choice[i]] - math.log(sum(math.exp(x) for x in sums))
+        assert score == pytest.approx(expected, abs=1e-3)
+
+
+def test_word_pairs_are_learned(spark):
+    # Made-up texts in which "new" comes before "york" only, while "yarn" is as frequent.
+    rng = random.Random(1)
+    fillers = [f"w{i}" for i in range(300)]
+    texts = [" ".join(rng.choices(fillers, k=4) + ["new", "york"] + rng.choices(fillers, k=4) + ["yarn"] + rng.choices(fillers, k=4)) for _ in range(2000)]
+    rows = spark.createDataFrame([(i, t, False) for i, t in enumerate(texts)] + [(-1, "new york", True), (-2, "new yarn", True)], "doc_id int, text string, held_out boolean")
+    found = {r.doc_id: r for r in maxent.score_texts(spark, rows.repartition(4), "held_out").where("held_out").collect()}
+    assert found[-1].base_score == pytest.approx(found[-2].base_score)
+    assert found[-1].score > found[-2].score + 1
+
+
+def test_more_training_texts_give_better_scores(spark, medium):
+    rows = spark.read.parquet(os.path.join(medium, "documents.parquet")).withColumn("held_out", F.col("doc_id") % 5 == 0)
+    few = rows.where("held_out OR doc_id % 5 = 1 AND doc_id % 4 = 1")
+    gains = [maxent.score_texts(spark, r, "held_out").where("held_out").agg(F.sum(F.col("score") - F.col("base_score"))).first()[0] for r in (few, rows)]
+    assert gains[1] > max(0, gains[0])
