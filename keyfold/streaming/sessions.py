@@ -22,14 +22,14 @@ GAP_DAYS = 30
 #: The state keeps sessions that lines up to so many days older than the newest one can change.
 LATE_DAYS = 180
 DAY_SECONDS = 86_400
-SESSION = ["user_id", "started_at", "ended_at", "ratings", "movies"]
+#: A session has one row per movie, with the session's own bounds and the movie's number of ratings in it.
+SESSION = ["user_id", "started_at", "ended_at", "movie_id", "ratings"]
 
 
 def as_sessions(ratings: DataFrame) -> DataFrame:
     """Each rating as a session of its own."""
     return ratings.select(
-        "user_id", F.col("rated_at").alias("started_at"), F.col("rated_at").alias("ended_at"),
-        F.lit(1).cast("long").alias("ratings"), F.array("movie_id").alias("movies"),
+        "user_id", F.col("rated_at").alias("started_at"), F.col("rated_at").alias("ended_at"), "movie_id", F.lit(1).cast("long").alias("ratings")
     )
 
 
@@ -37,19 +37,24 @@ def merge_sessions(parts: DataFrame, gap_days: int = GAP_DAYS) -> DataFrame:
     """Join a user's sessions if one begins less than ``gap_days`` after the other ends.
 
     What begins on one day belongs together, so each user is first reduced to a row a day; only those
-    are put in order. Ratings without a valid time make up a session without times.
+    are put in order, and the movies then look up the session of their day. Ratings without a valid time
+    make up a session without times.
     """
-    totals = [
-        F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at"), F.sum("ratings").alias("ratings"),
-        F.array_distinct(F.flatten(F.collect_set("movies"))).alias("movies"),
-    ]
-    daily = parts.groupBy("user_id", F.to_date("started_at").alias("day")).agg(*totals)
+    dated = parts.withColumn("day", F.to_date("started_at"))
+    daily = dated.groupBy("user_id", "day").agg(F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at"))
     by_day = Window.partitionBy("user_id").orderBy("day")
     earlier = F.max("ended_at").over(by_day.rowsBetween(Window.unboundedPreceding, -1))
     joins = F.unix_seconds("started_at") - F.unix_seconds(earlier) < gap_days * DAY_SECONDS
     begun = daily.withColumn("begins", F.when(joins, 0).otherwise(1))
     numbered = begun.withColumn("session", F.sum("begins").over(by_day.rowsBetween(Window.unboundedPreceding, 0)))
-    return numbered.groupBy("user_id", "session").agg(*totals).select(*SESSION)
+    whole = Window.partitionBy("user_id", "session")
+    bounds = numbered.select(
+        F.col("user_id").alias("user"), F.col("day").alias("on"),
+        F.min("started_at").over(whole).alias("started_at"), F.max("ended_at").over(whole).alias("ended_at"),
+    )
+    rated = dated.select("user_id", "day", "movie_id", "ratings")
+    placed = rated.join(bounds, (F.col("user_id") == F.col("user")) & F.col("day").eqNullSafe(F.col("on")))
+    return placed.groupBy("user_id", "started_at", "ended_at", "movie_id").agg(F.sum("ratings").alias("ratings"))
 
 
 def rating_sessions_stream(
@@ -59,9 +64,14 @@ def rating_sessions_stream(
     """Keep users' rating sessions up to date with the lines in a landing folder."""
 
     def advance(batch: DataFrame, epoch: int) -> None:
-        session = batch.sparkSession
-        ratings = counted(check_rating_lines(batch)).select("user_id", "movie_id", "rated_at")
-        new = as_sessions(ratings)
+        # The lines are needed several times, but parsed once.
+        ratings = counted(check_rating_lines(batch)).select("user_id", "movie_id", "rated_at").persist()
+        try:
+            write_sessions(batch.sparkSession, as_sessions(ratings), epoch)
+        finally:
+            ratings.unpersist()
+
+    def write_sessions(session: SparkSession, new: DataFrame, epoch: int) -> None:
         state = new.limit(0)
         if epoch > 0:
             state = latest_attempts(session, f"{output}/sessions", [*SESSION, "open"], epoch - 1).where("open").select(*SESSION)
@@ -91,7 +101,7 @@ def rating_sessions(spark: SparkSession, output: str) -> DataFrame:
     last = written.agg(F.max(EPOCH)).first()[0]
     kept = written.where(~F.col("open") | (F.col(EPOCH) == last)).select(*SESSION)
     merged = merge_sessions(kept.unionByName(late_ratings(spark, output)))
-    return merged.withColumn("movies", F.size("movies").cast("bigint"))
+    return merged.groupBy("user_id", "started_at", "ended_at").agg(F.sum("ratings").alias("ratings"), F.count("movie_id").alias("movies"))
 
 
 # Reference SQL (DuckDB): one run over all of ``rating_lines``.

@@ -42,6 +42,15 @@ def test_late_lines_extend_and_merge_sessions(spark):
     assert sessions.late_ratings(spark, output).count() > 2
 
 
+def test_each_line_is_read_once(spark):
+    landing, checkpoint, output = (scratch_path(spark, n) for n in ("landing", "checkpoint", "output"))
+    lines = [(i, f"{i % 3} {i % 5} 3 {(400 + i) * DAY}") for i in range(50)]
+    spark.createDataFrame(lines, "line_id long, line string").write.parquet(landing)
+    query = sessions.rating_sessions_stream(spark, landing, checkpoint, output)
+    query.awaitTermination()
+    assert sum(p["numInputRows"] for p in query.recentProgress) == len(lines)
+
+
 def test_status_times_follow_late_rows(spark):
     landing, checkpoint, output = (scratch_path(spark, n) for n in ("landing", "checkpoint", "output"))
     schema = spark.createDataFrame([], "payment_id long, status string, updated_at timestamp_ntz").schema
