@@ -8,6 +8,8 @@ compared in full. Users and movies with very many ratings thus bring few pairs.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -18,6 +20,9 @@ from keyfold.session import scratch_path
 # Jobs of this module that take (spark, tables_dir).
 JOBS = ["similar_movies"]
 
+# About so many pairs of movies that share a rater are made in one task, which counts them in memory.
+PAIRS_PER_TASK = 5_000_000
+
 
 def less_active_raters(raters: DataFrame) -> DataFrame:
     """Of each movie's raters the least active ones, so many that under a quarter of all is left out.
@@ -38,23 +43,39 @@ def less_active_raters(raters: DataFrame) -> DataFrame:
     return active.join(limits, "movie_id").where(F.col("activity") <= F.col("limit")).select("user_id", "movie_id", "raters", "left_out")
 
 
+def movies_that_meet(few: DataFrame) -> DataFrame:
+    """Each user's pairs of movies whose numbers of raters are within a factor of four.
+
+    A few rows of ``few`` can make very many pairs, so the tasks are dealt by the number of pairs, not by
+    the size of the rows.
+    """
+
+    def sided(rows: DataFrame, side: str) -> DataFrame:
+        rows = rows.select("user_id", "band", *[F.col(c).alias(f"{c}_{side}") for c in ("movie_id", "raters", "left_out")])
+        return rows.repartition(tasks, "user_id", "band")
+
+    # Movies within a factor of four are in the same band of sizes or in neighbouring ones.
+    few = few.withColumn("band", F.floor((F.length(F.bin("raters")) - 1) / 2))
+    around = few.withColumn("band", F.explode(F.array(F.col("band") - 1, F.col("band"), F.col("band") + 1)))
+    # n movies of a band make n * n / 2 pairs, and with those of the next band at most twice as many again.
+    squares = few.groupBy("user_id", "band").count().agg(F.sum(F.col("count") * F.col("count"))).first()[0] or 0
+    tasks = max(int(few.sparkSession.conf.get("spark.sql.shuffle.partitions")), math.ceil(1.5 * squares / PAIRS_PER_TASK))
+    near = F.greatest("raters_a", "raters_b") <= 4 * F.least("raters_a", "raters_b")
+    return sided(few, "a").join(sided(around, "b"), ["user_id", "band"]).where((F.col("movie_id_a") < F.col("movie_id_b")) & near)
+
+
 def similar_pairs(raters: DataFrame) -> DataFrame:
     """``movie_a, movie_b, raters_a, raters_b, common_raters`` of all pairs whose cosine is at least a half.
 
     ``raters`` has one row per ``user_id`` and ``movie_id``.
     """
 
-    def sided(rows: DataFrame, side: str) -> DataFrame:
-        return rows.select("user_id", "band", *[F.col(c).alias(f"{c}_{side}") for c in ("movie_id", "raters", "left_out")])
-
     def alike(common):
         return 4 * common * common >= F.col("raters_a") * F.col("raters_b")
 
-    # Movies within a factor of four are in the same band of sizes or in neighbouring ones.
-    few = less_active_raters(raters).withColumn("band", F.floor((F.length(F.bin("raters")) - 1) / 2))
-    around = few.withColumn("band", F.explode(F.array(F.col("band") - 1, F.col("band"), F.col("band") + 1)))
-    near = F.greatest("raters_a", "raters_b") <= 4 * F.least("raters_a", "raters_b")
-    met = sided(few, "a").join(sided(around, "b"), ["user_id", "band"]).where((F.col("movie_id_a") < F.col("movie_id_b")) & near)
+    path = scratch_path(raters.sparkSession, "less-active-raters")
+    less_active_raters(raters).write.parquet(path)
+    met = movies_that_meet(raters.sparkSession.read.parquet(path))
     shared = met.groupBy("movie_id_a", "movie_id_b", "raters_a", "raters_b", "left_out_a", "left_out_b").agg(F.count(F.lit(1)).alias("shared"))
     hopeful = shared.where(alike(F.col("shared") + F.greatest("left_out_a", "left_out_b")))
     pairs = hopeful.select("movie_id_a", "movie_id_b", "raters_a", "raters_b")

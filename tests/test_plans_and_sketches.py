@@ -10,7 +10,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from keyfold.plans import accounts, books, ingest, orders, ratings, videos, weather
+from keyfold.plans import accounts, books, ingest, orders, ratings, similar, videos, weather
 from keyfold.session import scratch_path
 from keyfold.sources.catalog import create_database, register_table
 from keyfold.sources import parsers
@@ -246,3 +246,12 @@ def test_period_percentiles_stay_within_a_hundredth_of_the_ranks(spark, medium):
         for share, value in ((0.1, found[key].p10), (0.5, found[key].p50), (0.9, found[key].p90)):
             assert sum(v < value for v in own) <= (share + 0.01) * len(own) + 1e-9
             assert sum(v <= value for v in own) >= (share - 0.01) * len(own) - 1e-9
+
+def test_tasks_are_dealt_by_pairs_of_movies(spark, monkeypatch):
+    monkeypatch.setattr(similar, "PAIRS_PER_TASK", 2_000)
+    # 100 users have each rated the same 40 movies: 4,000 rows, but 78,000 pairs.
+    few = spark.range(4000).selectExpr("id % 100 AS user_id", "id div 100 AS movie_id", "100L AS raters", "0L AS left_out")
+    met = similar.movies_that_meet(few)
+    tasks = [r["count"] for r in met.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(tasks) == 78_000
+    assert max(tasks) <= 10_000
